@@ -155,3 +155,9 @@ SELECT * EXCLUDE (rn) FROM (
   FROM product_returns)
 WHERE rn = 1
 """
+
+LOAD_AUDIT_SQL = """
+SELECT 'product_returns' AS table_name, COUNT(*) AS row_count FROM product_returns
+UNION ALL SELECT 'product_catalog', COUNT(*) FROM product_catalog
+UNION ALL SELECT 'customer_accounts', COUNT(*) FROM customer_accounts
+"""

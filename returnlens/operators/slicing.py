@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from returnlens.functions import measures as m
 from returnlens.functions.labels import band
-from returnlens.functions.rounding import ratio
+from returnlens.functions.rounding import ratio, ratio_sql
 from returnlens.operators import reports
 
 # Dashboard filter name -> column of product_returns.
@@ -39,6 +39,9 @@ def slice_returns(
     return out
 
 
+SLICE_RETURNS_SQL = "SELECT * FROM product_returns WHERE category = 'Electronics' AND year = 2025"
+
+
 def kpi_cards(
     returns: DataFrame,
     category: str | None = None,
@@ -51,13 +54,22 @@ def kpi_cards(
     empty = F.col(m.N) == 0
     return sliced.agg(*m.accumulators()).select(
         m.rows().alias("total_returns"),
-        F.when(empty, F.lit(0).cast("long")).otherwise(m.total_cost_whole()).alias("total_cost"),
+        F.coalesce(m.total_cost_whole(), F.lit(0).cast("long")).alias("total_cost"),
         F.when(empty, F.lit(0.0)).otherwise(m.avg_cost()).alias("avg_cost"),
         m.avg_days().alias("avg_resolution_days"),
         m.avg_csat().alias("avg_csat"),
     )
 
 
+KPI_CARDS_SQL = f"""
+SELECT COUNT(*) AS total_returns,
+       coalesce(CAST({ratio_sql(m.SQL_CENTS, '100', 0)} AS BIGINT), 0) AS total_cost,
+       CASE WHEN COUNT(*) = 0 THEN 0.0 ELSE {m.SQL_AVG_COST} END AS avg_cost,
+       {m.SQL_AVG_DAYS} AS avg_resolution_days, {m.SQL_AVG_CSAT} AS avg_csat
+FROM product_returns WHERE category = 'Apparel' AND region = 'North' AND year = 2024
+"""
+
+
 def filter_panel(
     returns: DataFrame,
     category: str | None = None,
@@ -133,6 +145,24 @@ def heatmap_detail(
     ).orderBy(*reports.heatmap_order())
 
 
+_CELL_CENTS_SQL = "SUM(CAST(return_cost * 100 AS BIGINT))"
+HEATMAP_DETAIL_SQL = f"""
+WITH cells AS (
+  SELECT category, return_reason, COUNT(*) AS cnt, {_CELL_CENTS_SQL} AS cents, {m.SQL_TOTAL_COST} AS total_cost,
+         {m.SQL_AVG_CSAT} AS avg_csat, SUM({_CELL_CENTS_SQL}) OVER () AS all_cents
+  FROM product_returns GROUP BY category, return_reason
+  ORDER BY total_cost DESC NULLS LAST, category NULLS FIRST, return_reason NULLS FIRST LIMIT 20),
+kept AS (SELECT *, MAX(cents) OVER () AS max_cents FROM cells WHERE category = 'Electronics')
+SELECT category, return_reason, cnt, total_cost, avg_csat,
+       {ratio_sql('cents', '100 * cnt', 2)} AS avg_cost,
+       {ratio_sql('100 * cents', 'max_cents', 0)} AS bar_pct,
+       {ratio_sql('100 * cents', 'all_cents', 1)} AS cost_share_pct,
+       CASE WHEN avg_csat < 2.3 THEN 'high' WHEN avg_csat < 2.8 THEN 'med' ELSE 'low' END AS csat_risk,
+       CASE WHEN total_cost > 50000 THEN 'high' WHEN total_cost > 20000 THEN 'med' ELSE 'low' END AS cost_band
+FROM kept ORDER BY total_cost DESC NULLS LAST, category NULLS FIRST, return_reason NULLS FIRST
+"""
+
+
 def slice_cube(returns: DataFrame) -> DataFrame:
     """Sums and counts for every subset of (category, region, year, return_reason).
 

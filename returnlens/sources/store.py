@@ -54,3 +54,7 @@ def read_stored_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name == "product_returns":
         return read_stored_returns(spark, path)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+# The stored fact table read back holds exactly the rows written.
+STORED_RETURNS_SQL = "SELECT * FROM product_returns"

@@ -27,8 +27,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from returnlens.functions import measures as m
 from returnlens.functions.dates import due_date, utc_date
-from returnlens.functions.rounding import ratio
-from returnlens.operators.feed import LATE_AFTER_DAYS
+from returnlens.functions.rounding import ratio, ratio_sql
+from returnlens.operators.feed import FEED_LATEST_STATE_SQL, LATE_AFTER_DAYS
 from returnlens.schema import FEED_SCHEMA
 
 # Record fields carried through the state operator, in state order.
@@ -51,12 +51,21 @@ _DESC_FIELDS = ["received_us", "resolution_type", "resolution_days", "cost_cents
 _ASC_FIELDS = ["order_id", "customer_id", "product_id", "return_reason", "return_day"]
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The return feed at ``path`` (Parquet files) as a streaming DataFrame."""
+def read_feed_stream(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None, file_pattern: str | None = None
+) -> DataFrame:
+    """The return feed as a streaming DataFrame over the Parquet files arriving in ``folder``.
+
+    ``file_pattern`` (a glob on file names) picks the feed's files when the
+    folder also holds other tables; ``files_per_trigger`` bounds the files
+    read per micro-batch.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    return reader.parquet(folder)
 
 
 def _present(v) -> bool:
@@ -192,9 +201,12 @@ _STATE_PARTIAL_NAMES = [c.split()[0] for c in _STATE_PARTIAL.split(", ")]
 
 # ---------------------------------------------------------------- live KPIs
 
-def stream_kpis(spark: SparkSession, feed_path: str, work_dir: str, files_per_trigger: int | None = None) -> None:
-    """Run the live-KPI stream over the feed at ``feed_path`` until caught up."""
-    changes = state_changes(read_feed_stream(spark, feed_path, files_per_trigger))
+def stream_kpis(
+    spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
+) -> None:
+    """Run the live-KPI stream over the feed files in ``feed_dir`` until caught up."""
+    changes = state_changes(read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern))
     run_available(changes, work_dir, lambda b: _state_aggregates(b), "feed_stream_kpis")
 
 
@@ -216,10 +228,11 @@ def final_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
 # ------------------------------------------------------- cost per category
 
 def stream_category_cost(
-    spark: SparkSession, feed_path: str, catalog: DataFrame, work_dir: str, files_per_trigger: int | None = None
+    spark: SparkSession, feed_dir: str, catalog: DataFrame, work_dir: str, files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
 ) -> None:
     """Run the per-category running cost stream (feed joined to the static catalog)."""
-    changes = state_changes(read_feed_stream(spark, feed_path, files_per_trigger), catalog)
+    changes = state_changes(read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern), catalog)
     run_available(changes, work_dir, lambda b: _state_aggregates(b, "category"), "feed_category_cost_stream")
 
 
@@ -250,11 +263,12 @@ def _arrival_partial(batch: DataFrame) -> DataFrame:
 
 
 def stream_daily_arrivals(
-    spark: SparkSession, feed_path: str, work_dir: str, files_per_trigger: int | None = None
+    spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
 ) -> None:
     """Run the per-arrival-day count stream; no record is dropped for lateness."""
-    run_available(read_feed_stream(spark, feed_path, files_per_trigger), work_dir, _arrival_partial,
-                  "feed_daily_arrivals")
+    stream = read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern)
+    run_available(stream, work_dir, _arrival_partial, "feed_daily_arrivals")
 
 
 def final_daily_arrivals(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -335,11 +349,12 @@ def _spike_writer(spark: SparkSession, work_dir: str, lateness_days: int):
 
 
 def stream_return_spikes(
-    spark: SparkSession, feed_path: str, work_dir: str, files_per_trigger: int | None = None, lateness_days: int = 1
+    spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None, lateness_days: int = 1,
+    file_pattern: str | None = None,
 ) -> None:
     """Run the product-spike alert stream over the feed until caught up."""
     query = (
-        read_feed_stream(spark, feed_path, files_per_trigger)
+        read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern)
         .writeStream.queryName("feed_return_spikes")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(_spike_writer(spark, work_dir, lateness_days))
@@ -367,3 +382,40 @@ def emitted_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     return df.select("arrival_date", "product_id", "records", "day_records", "share_pct").orderBy(
         "arrival_date", "product_id"
     )
+
+
+# The final results of the streams stated over the whole feed at once, for tests.
+_ARRIVAL_DAY_SQL = "CAST(timezone('UTC', received_at) AS DATE)"
+_LAG_SQL = f"({_ARRIVAL_DAY_SQL} - (return_date + CAST(coalesce(resolution_days, 0) AS INTEGER)))"
+
+FEED_DAILY_ARRIVALS_SQL = f"""
+SELECT {_ARRIVAL_DAY_SQL} AS arrival_date, COUNT(*) AS records, COUNT(DISTINCT return_id) AS distinct_returns,
+       COUNT(*) FILTER (WHERE {_LAG_SQL} > 30) AS late_records
+FROM return_feed GROUP BY 1 ORDER BY 1
+"""
+
+FEED_RETURN_SPIKES_SQL = f"""
+WITH p AS (SELECT {_ARRIVAL_DAY_SQL} AS arrival_date, product_id, COUNT(*) AS records FROM return_feed GROUP BY 1, 2),
+d AS (SELECT arrival_date, SUM(records) AS day_records FROM p GROUP BY 1)
+SELECT p.arrival_date, p.product_id, p.records, CAST(d.day_records AS BIGINT) AS day_records,
+       {ratio_sql('100 * p.records', 'd.day_records', 2)} AS share_pct
+FROM p JOIN d ON p.arrival_date = d.arrival_date
+WHERE p.records >= 3 AND 100 * p.records >= 5 * d.day_records
+ORDER BY 1, 2
+"""
+
+FEED_STREAM_KPIS_SQL = f"""
+WITH cur AS ({FEED_LATEST_STATE_SQL})
+SELECT COUNT(*) AS returns, COUNT(*) FILTER (WHERE resolution_type IS NULL) AS open_returns,
+       COUNT(*) FILTER (WHERE resolution_type IS NOT NULL) AS closed_returns,
+       {m.SQL_TOTAL_COST} AS total_cost, {m.SQL_AVG_CSAT} AS avg_csat, {m.SQL_AVG_DAYS} AS avg_resolution_days
+FROM cur
+"""
+
+FEED_CATEGORY_COST_STREAM_SQL = f"""
+WITH cur AS ({FEED_LATEST_STATE_SQL})
+SELECT p.category, COUNT(*) AS returns, COUNT(cur.resolution_type) AS closed_returns,
+       coalesce(CAST(SUM(CAST(cur.return_cost * 100 AS BIGINT)) AS DOUBLE) / 100, 0.0) AS total_cost
+FROM cur LEFT JOIN product_catalog p ON cur.product_id = p.product_id
+GROUP BY p.category ORDER BY p.category NULLS FIRST
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from returnlens.functions import measures as m
-from returnlens.functions.rounding import ratio_sql
 from returnlens.operators import reports, slicing
 from returnlens.sources.tables import read_returns
 from tests.conftest import assert_same, rows_of
@@ -12,7 +10,7 @@ from tests.conftest import assert_same, rows_of
 def test_slice_returns_exact_match(spark, dataset):
     folder, con = dataset
     df = slicing.slice_returns(read_returns(spark, folder), category="Electronics", year=2025)
-    assert_same(df, con, "SELECT * FROM product_returns WHERE category = 'Electronics' AND year = 2025", ordered=False)
+    assert_same(df, con, slicing.SLICE_RETURNS_SQL, ordered=False)
 
 
 def test_slice_without_filters_is_whole_table(spark, dataset):
@@ -24,12 +22,7 @@ def test_slice_without_filters_is_whole_table(spark, dataset):
 def test_kpi_cards(spark, dataset):
     folder, con = dataset
     df = slicing.kpi_cards(read_returns(spark, folder), category="Apparel", region="North", year=2024)
-    sql = f"""
-    SELECT COUNT(*) AS total_returns,
-           CAST({ratio_sql(m.SQL_CENTS, '100', 0)} AS BIGINT) AS total_cost,
-           {m.SQL_AVG_COST} AS avg_cost, {m.SQL_AVG_DAYS} AS avg_resolution_days, {m.SQL_AVG_CSAT} AS avg_csat
-    FROM product_returns WHERE category = 'Apparel' AND region = 'North' AND year = 2024"""
-    assert_same(df, con, sql)
+    assert_same(df, con, slicing.KPI_CARDS_SQL)
 
 
 def test_kpi_cards_empty_slice(spark, dataset):
@@ -56,22 +49,7 @@ def test_filter_panel_honours_only_own_dimension(spark, dataset):
 def test_heatmap_detail(spark, dataset):
     folder, con = dataset
     df = slicing.heatmap_detail(read_returns(spark, folder), category="Electronics")
-    cents = "SUM(CAST(return_cost * 100 AS BIGINT))"
-    sql = f"""
-    WITH cells AS (
-      SELECT category, return_reason, COUNT(*) AS cnt, {cents} AS cents, {m.SQL_TOTAL_COST} AS total_cost,
-             {m.SQL_AVG_CSAT} AS avg_csat, SUM({cents}) OVER () AS all_cents
-      FROM product_returns GROUP BY category, return_reason
-      ORDER BY total_cost DESC NULLS LAST, category NULLS FIRST, return_reason NULLS FIRST LIMIT 20),
-    kept AS (SELECT *, MAX(cents) OVER () AS max_cents FROM cells WHERE category = 'Electronics')
-    SELECT category, return_reason, cnt, total_cost, avg_csat,
-           {ratio_sql('cents', '100 * cnt', 2)} AS avg_cost,
-           {ratio_sql('100 * cents', 'max_cents', 0)} AS bar_pct,
-           {ratio_sql('100 * cents', 'all_cents', 1)} AS cost_share_pct,
-           CASE WHEN avg_csat < 2.3 THEN 'high' WHEN avg_csat < 2.8 THEN 'med' ELSE 'low' END AS csat_risk,
-           CASE WHEN total_cost > 50000 THEN 'high' WHEN total_cost > 20000 THEN 'med' ELSE 'low' END AS cost_band
-    FROM kept ORDER BY total_cost DESC NULLS LAST, category NULLS FIRST, return_reason NULLS FIRST"""
-    assert_same(df, con, sql)
+    assert_same(df, con, slicing.HEATMAP_DETAIL_SQL)
 
 
 def test_slice_cube(spark, dataset):

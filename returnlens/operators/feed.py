@@ -20,26 +20,34 @@ from returnlens.schema import CSAT_RANGE, FEED_COLUMNS, RESOLUTION_TYPES, RETURN
 LATE_AFTER_DAYS = 30
 
 
-def state_order() -> list[Column]:
-    """Most current record first: latest arrival; on a shared arrival time the
-    resolved record, then a fixed order of the other columns, so the choice is
-    deterministic even when differing records share ``received_at``."""
-    return [
-        F.desc_nulls_last("received_at"),
-        F.desc_nulls_last("resolution_type"),
-        F.desc_nulls_last("resolution_days"),
-        F.desc_nulls_last("return_cost"),
-        F.desc_nulls_last("customer_satisfaction"),
-    ] + [F.asc_nulls_first(c) for c in ("order_id", "customer_id", "product_id", "return_reason", "return_date")]
-
-
-_STATE_ORDER_SQL = (
-    "received_at DESC NULLS LAST, resolution_type DESC NULLS LAST, resolution_days DESC NULLS LAST, "
-    "return_cost DESC NULLS LAST, customer_satisfaction DESC NULLS LAST, order_id NULLS FIRST, "
-    "customer_id NULLS FIRST, product_id NULLS FIRST, return_reason NULLS FIRST, return_date NULLS FIRST"
+# Fields deciding which record of a return is the most current, in order: the
+# latest arrival; on a shared arrival time the resolved record; then the other
+# fields. Every field compares descending with nulls last, so "most current" is
+# the maximum of a struct of these fields, which a streaming aggregation can
+# keep as its state; the choice is deterministic even when differing records
+# share ``received_at``.
+STATE_ORDER_FIELDS = (
+    "received_at",
+    "resolution_type",
+    "resolution_days",
+    "return_cost",
+    "customer_satisfaction",
+    "order_id",
+    "customer_id",
+    "product_id",
+    "return_reason",
+    "return_date",
 )
 
 
+def state_order() -> list[Column]:
+    """Sort order putting each return's most current record first."""
+    return [F.desc_nulls_last(c) for c in STATE_ORDER_FIELDS]
+
+
+_STATE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in STATE_ORDER_FIELDS)
+
+
 def latest_state(feed: DataFrame) -> DataFrame:
     """The most recently received record of each return_id, all columns unchanged.
 

@@ -1,11 +1,16 @@
 """Customer groups linked through returns on shared orders.
 
-Customers and orders form a bipartite graph; its connected components are
-found by min-label propagation with DataFrame joins and aggregations. Only
-orders with two or more distinct customers can link anyone, so the graph is
-first reduced to those orders. Each round's labels are checkpointed to the
-session's checkpoint folder, which cuts the lineage and lets a lost executor
-recompute only the current round.
+Customers are linked when an order has rows of both; groups are the connected
+components. Only orders with two or more distinct customers can link anyone,
+so the graph is first reduced to those orders, and each such order becomes a
+star: every customer of the order is joined to the order's smallest customer.
+Components are then found by min-label propagation with pointer jumping
+(each customer also takes the label of its label), which needs a number of
+rounds that grows with the logarithm of the longest chain, not its length.
+Each round's labels are written as a Parquet table in a fresh folder under the
+session's checkpoint folder and read back, which cuts the lineage (one
+computation per round) and lets a lost executor recompute only the current
+round.
 """
 
 from __future__ import annotations
@@ -13,52 +18,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from returnlens.plans.workspace import run_folder
+
+MAX_ROUNDS = 60
+# Pointer jumps per round: each follows a label to the label it points to.
+JUMPS_PER_ROUND = 2
 
 
 def shared_order_edges(returns: DataFrame) -> DataFrame:
-    """Distinct (order_id, customer_id) pairs of orders that span several customers."""
+    """Undirected customer links ``src, dst``: each customer of a shared order to the
+    order's smallest customer, in both directions."""
     pairs = returns.select("order_id", "customer_id").where(
         F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
     ).distinct()
-    spanning = (
+    hubs = (
         pairs.groupBy("order_id")
-        .agg(F.min("customer_id").alias("_lo"), F.max("customer_id").alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi"))
-        .select("order_id")
+        .agg(F.min("customer_id").alias("hub"), F.max("customer_id").alias("_hi"))
+        .where(F.col("hub") != F.col("_hi"))
+        .select("order_id", "hub")
+    )
+    star = pairs.join(hubs, "order_id").where(F.col("customer_id") != F.col("hub"))
+    return (
+        star.select(F.col("customer_id").alias("src"), F.col("hub").alias("dst"))
+        .unionByName(star.select(F.col("hub").alias("src"), F.col("customer_id").alias("dst")))
+        .distinct()
+    )
+
+
+def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: the smallest label among a customer and its neighbours, then
+    the stored label of that label (pointer jumping). Labels only decrease and
+    always name a customer of the same group, so looking the parent up in the
+    previous round's labels is as valid as in the new ones."""
+    neighbour_min = (
+        edges.join(labels.withColumnRenamed("customer_id", "dst"), "dst")
+        .groupBy(F.col("src").alias("customer_id"))
+        .agg(F.min("label").alias("_nbr"))
     )
-    return pairs.join(spanning, "order_id", "left_semi")
+    stepped = labels.join(neighbour_min, "customer_id", "left").select(
+        "customer_id", F.least("label", F.coalesce("_nbr", "label")).alias("label"), F.col("label").alias("_old")
+    )
+    parents = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("_parent"))
+    for _ in range(JUMPS_PER_ROUND):
+        stepped = stepped.join(parents, "label", "left").select(
+            "customer_id", F.least("label", F.coalesce("_parent", "label")).alias("label"), "_old"
+        )
+    return stepped
 
 
 def shared_order_customer_groups(returns: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per customer in a group of two or more: ``customer_id, group_id, group_size``.
 
-    ``group_id`` is the smallest customer_id of the group. Each round gives
-    every order the smallest label of its customers and every customer the
-    smallest label of its orders; it stops when no label changes. The number
-    of rounds grows with the longest chain of shared orders, not with data size.
+    ``group_id`` is the smallest customer_id of the group. Rounds stop when no
+    label changes; labels only decrease and always name a customer of the
+    same group, so the result is the group's smallest customer.
     """
-    edges = shared_order_edges(returns).checkpoint(eager=True)
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        order_label = edges.join(labels, "customer_id").groupBy("order_id").agg(F.min("label").alias("olabel"))
-        proposed = edges.join(order_label, "order_id").groupBy("customer_id").agg(F.min("olabel").alias("new"))
-        updated = (
-            labels.join(proposed, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("new", "label")).alias("label"),
-                    (F.col("new") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    spark = returns.sparkSession
+    folder = run_folder(spark, "customer-groups")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = materialise(shared_order_edges(returns), "edges")
+    labels = materialise(
+        edges.groupBy(F.col("src").alias("customer_id"))
+        .agg(F.min("dst").alias("_nbr"))
+        .select("customer_id", F.least("customer_id", "_nbr").alias("label"), F.lit(True).alias("_changed")),
+        "labels-0",
+    )
+    for round_no in range(1, max_rounds + 1):
+        updated = _propagate(edges, labels.drop("_changed"))
+        labels = materialise(updated.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"),
+                             f"labels-{round_no}")
+        if labels.where("_changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"customer groups did not converge in {max_rounds} rounds")
+    labels = labels.drop("_changed")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, "label")
-        .where(F.col("group_size") >= 2)
         .select("customer_id", F.col("label").alias("group_id"), "group_size")
         .orderBy("group_id", "customer_id")
     )

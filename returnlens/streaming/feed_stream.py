@@ -7,49 +7,26 @@ its own output instead of adding to it; the query's checkpoint (offsets and
 operator state) lets a stopped job resume where it left off. The final result
 is the sum of all partials, finished into the report columns.
 
-Current return state: a stateful operator keyed by return_id keeps each
-return's most current record (latest ``received_at``; same order as
-:func:`returnlens.operators.feed.state_order`). When a newer record arrives it
-emits a retraction (sign -1) of the old state and the new state (sign +1);
-older, repeated or late-but-superseded records change nothing. Summing
-signed values then gives aggregates over current states, whatever the
-arrival order.
+Current return state: a streaming aggregation keyed by return_id keeps, in
+Spark's state store, the maximum of a struct of the record's fields in
+:data:`returnlens.operators.feed.STATE_ORDER_FIELDS` order, i.e. the return's
+most current record. Each micro-batch emits the new states of the returns it
+touched (update mode); older, repeated or superseded records leave a state
+unchanged. The final step keeps the most current written state per return and
+aggregates, so the result does not depend on arrival order or batch size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from returnlens.functions import measures as m
 from returnlens.functions.dates import due_date, utc_date
 from returnlens.functions.rounding import ratio, ratio_sql
-from returnlens.operators.feed import FEED_LATEST_STATE_SQL, LATE_AFTER_DAYS
+from returnlens.operators.feed import FEED_LATEST_STATE_SQL, LATE_AFTER_DAYS, STATE_ORDER_FIELDS
 from returnlens.schema import FEED_SCHEMA
 
-# Record fields carried through the state operator, in state order.
-_STATE_FIELDS = [
-    ("received_us", "long"),
-    ("resolution_type", "string"),
-    ("resolution_days", "int"),
-    ("cost_cents", "long"),
-    ("customer_satisfaction", "int"),
-    ("order_id", "string"),
-    ("customer_id", "string"),
-    ("product_id", "string"),
-    ("return_reason", "string"),
-    ("return_day", "int"),
-    ("category", "string"),
-]
-_STATE_SCHEMA = ", ".join(f"{n} {t}" for n, t in _STATE_FIELDS)
-_CHANGE_SCHEMA = f"return_id string, sign int, {_STATE_SCHEMA}"
-_DESC_FIELDS = ["received_us", "resolution_type", "resolution_days", "cost_cents", "customer_satisfaction"]
-_ASC_FIELDS = ["order_id", "customer_id", "product_id", "return_reason", "return_day"]
-
 
 def read_feed_stream(
     spark: SparkSession, folder: str, files_per_trigger: int | None = None, file_pattern: str | None = None
@@ -68,94 +45,28 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
-def _present(v) -> bool:
-    return v is not None and not (isinstance(v, float) and v != v)
-
-
-def _most_current(records: list[dict]) -> dict:
-    """The preferred record: greatest descending fields (nulls lowest), then
-    smallest ascending fields (nulls first)."""
-    asc = sorted(records, key=lambda r: tuple((_present(r[f]), r[f] if _present(r[f]) else 0) for f in _ASC_FIELDS))
-    return sorted(
-        asc, key=lambda r: tuple((_present(r[f]), r[f] if _present(r[f]) else 0) for f in _DESC_FIELDS), reverse=True
-    )[0]
-
-
-def _clean(v):
-    if not _present(v):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
+def current_state_updates(feed_stream: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Per micro-batch, the current state of every return the batch touched.
 
-def _keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per return_id: keep the most current record; emit -1 old / +1 new on change."""
-    names = [n for n, _ in _STATE_FIELDS]
-    records = []
-    for pdf in batches:
-        for row in pdf[names].astype(object).itertuples(index=False, name=None):
-            records.append({n: _clean(v) for n, v in zip(names, row)})
-    old = dict(zip(names, state.get)) if state.exists else None
-    best = _most_current(records + ([old] if old else []))
-    if old is not None and best == old:
-        return
-    out = []
-    if old is not None:
-        out.append({"return_id": key[0], "sign": -1, **old})
-    out.append({"return_id": key[0], "sign": 1, **best})
-    state.update(tuple(best[n] for n in names))
-    yield pd.DataFrame(out, columns=["return_id", "sign"] + names)
-
-
-def state_changes(feed_stream: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Signed changes of each return's current state (see module docstring).
-
-    With ``catalog`` the records carry the catalog category of their product
+    With ``catalog`` each state carries the catalog category of its product
     (null for unknown products), joined as a stream-static join.
     """
-    records = feed_stream
     if catalog is not None:
-        records = records.join(catalog.select("product_id", "category"), "product_id", "left")
+        records = feed_stream.join(catalog.select("product_id", "category"), "product_id", "left")
     else:
-        records = records.withColumn("category", F.lit(None).cast("string"))
-    prepared = records.select(
-        "return_id",
-        F.unix_micros("received_at").alias("received_us"),
-        "resolution_type",
-        "resolution_days",
-        m.cents().alias("cost_cents"),
-        F.col("customer_satisfaction").cast("int").alias("customer_satisfaction"),
-        "order_id",
-        "customer_id",
-        "product_id",
-        "return_reason",
-        F.unix_date("return_date").alias("return_day"),
-        "category",
-    )
-    return prepared.groupBy("return_id").applyInPandasWithState(
-        _keep_latest, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
+        records = feed_stream.withColumn("category", F.lit(None).cast("string"))
+    state = F.max(F.struct(*STATE_ORDER_FIELDS, "category")).alias("_state")
+    return records.groupBy("return_id").agg(state).select("return_id", "_state.*")
 
-def _signed(col: str) -> F.Column:
-    return F.sum(F.col("sign") * F.coalesce(F.col(col).cast("long"), F.lit(0)))
 
-
-def _signed_count(cond: F.Column) -> F.Column:
-    return F.sum(F.when(cond, F.col("sign")).otherwise(0))
-
-
-def _state_aggregates(changes: DataFrame, *keys: str) -> DataFrame:
-    """Additive, signed sums of current-state measures, per ``keys``."""
-    return changes.groupBy(*keys).agg(
-        F.sum("sign").cast("long").alias("returns"),
-        _signed_count(F.col("resolution_type").isNull()).cast("long").alias("open_returns"),
-        _signed("cost_cents").alias("cost_cents"),
-        _signed_count(F.col("cost_cents").isNotNull()).cast("long").alias("cost_n"),
-        _signed("customer_satisfaction").alias("csat_sum"),
-        _signed_count(F.col("customer_satisfaction").isNotNull()).cast("long").alias("csat_n"),
-        _signed("resolution_days").alias("days_sum"),
-        _signed_count(F.col("resolution_days").isNotNull()).cast("long").alias("days_n"),
-    )
+def _current_states(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The most current state of every return among all written batch outputs."""
+    schema = "return_id string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields if f.name in STATE_ORDER_FIELDS
+    ) + ", category string"
+    updates = _partials(spark, work_dir, schema)
+    state = F.max(F.struct(*STATE_ORDER_FIELDS, "category")).alias("_state")
+    return updates.groupBy("return_id").agg(state).select("return_id", "_state.*")
 
 
 def _batch_writer(folder: str, to_partial):
@@ -167,14 +78,15 @@ def _batch_writer(folder: str, to_partial):
     return write
 
 
-def run_available(stream: DataFrame, work_dir: str, to_partial, name: str) -> None:
+def run_available(stream: DataFrame, work_dir: str, to_partial, name: str, output_mode: str = "append") -> None:
     """Process everything available in the stream's source, then stop.
 
-    Progress is kept in ``<work_dir>/checkpoint``; running again with the same
-    folder resumes after the last committed batch.
+    Progress (offsets and operator state) is kept in ``<work_dir>/checkpoint``;
+    running again with the same folder resumes after the last committed batch.
     """
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(_batch_writer(work_dir, to_partial))
         .trigger(availableNow=True)
@@ -192,36 +104,29 @@ def _partials(spark: SparkSession, work_dir: str, schema: str) -> DataFrame:
         raise
 
 
-_STATE_PARTIAL = (
-    "returns long, open_returns long, cost_cents long, cost_n long, csat_sum long, csat_n long, "
-    "days_sum long, days_n long"
-)
-_STATE_PARTIAL_NAMES = [c.split()[0] for c in _STATE_PARTIAL.split(", ")]
-
-
 # ---------------------------------------------------------------- live KPIs
 
 def stream_kpis(
     spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None,
     file_pattern: str | None = None,
 ) -> None:
-    """Run the live-KPI stream over the feed files in ``feed_dir`` until caught up."""
-    changes = state_changes(read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern))
-    run_available(changes, work_dir, lambda b: _state_aggregates(b), "feed_stream_kpis")
+    """Run the current-state stream over the feed files in ``feed_dir`` until caught up."""
+    updates = current_state_updates(read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern))
+    run_available(updates, work_dir, lambda b: b, "feed_stream_kpis", "update")
 
 
 def final_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
     """Returns, open and closed returns, cost, CSAT and days over current states."""
-    totals = _partials(spark, work_dir, _STATE_PARTIAL).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in _STATE_PARTIAL_NAMES]
-    )
-    return totals.select(
-        F.col("returns"),
-        F.col("open_returns"),
-        (F.col("returns") - F.col("open_returns")).alias("closed_returns"),
-        F.when(F.col("cost_n") > 0, F.col("cost_cents").cast("double") / 100).alias("total_cost"),
-        ratio(F.col("csat_sum"), F.col("csat_n"), 2).alias("avg_csat"),
-        ratio(F.col("days_sum"), F.col("days_n"), 1).alias("avg_resolution_days"),
+    current = _current_states(spark, work_dir)
+    return current.agg(
+        *m.accumulators(), F.count_if(F.col("resolution_type").isNull()).alias("open_returns")
+    ).select(
+        m.rows().alias("returns"),
+        "open_returns",
+        (m.rows() - F.col("open_returns")).alias("closed_returns"),
+        m.total_cost().alias("total_cost"),
+        m.avg_csat().alias("avg_csat"),
+        m.avg_days().alias("avg_resolution_days"),
     )
 
 
@@ -231,24 +136,23 @@ def stream_category_cost(
     spark: SparkSession, feed_dir: str, catalog: DataFrame, work_dir: str, files_per_trigger: int | None = None,
     file_pattern: str | None = None,
 ) -> None:
-    """Run the per-category running cost stream (feed joined to the static catalog)."""
-    changes = state_changes(read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern), catalog)
-    run_available(changes, work_dir, lambda b: _state_aggregates(b, "category"), "feed_category_cost_stream")
+    """Run the current-state stream with catalog categories (static catalog)."""
+    stream = read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern)
+    run_available(current_state_updates(stream, catalog), work_dir, lambda b: b, "feed_category_cost_stream", "update")
 
 
 def final_category_cost(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current returns, closed returns and cost per catalog category (null: unknown product)."""
-    parts = _partials(spark, work_dir, "category string, " + _STATE_PARTIAL)
     return (
-        parts.groupBy("category")
-        .agg(*[F.sum(c).cast("long").alias(c) for c in ("returns", "open_returns", "cost_cents")])
-        .where(F.col("returns") > 0)
-        .select(
-            "category",
-            "returns",
-            (F.col("returns") - F.col("open_returns")).alias("closed_returns"),
-            (F.col("cost_cents").cast("double") / 100).alias("total_cost"),
+        _current_states(spark, work_dir)
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("returns"),
+            F.count("resolution_type").alias("closed_returns"),
+            F.sum(m.cents()).alias("_cents"),
         )
+        .select("category", "returns", "closed_returns",
+                (F.coalesce("_cents", F.lit(0)).cast("double") / 100).alias("total_cost"))
         .orderBy(F.asc_nulls_first("category"))
     )
 
@@ -295,9 +199,10 @@ SPIKE_MIN_SHARE_PCT = 5
 
 
 def _spike_partial(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(utc_date("received_at").alias("arrival_date"), "product_id").agg(
+    day = utc_date("received_at")
+    return batch.groupBy(day.alias("arrival_date"), "product_id").agg(
         F.count(F.lit(1)).alias("records"), F.max("received_at").alias("last_received_at")
-    )
+    ).withColumn("arrival_month", F.date_format("arrival_date", "yyyy-MM"))
 
 
 def spikes_from(counts: DataFrame, min_records: int = SPIKE_MIN_RECORDS, min_share_pct: int = SPIKE_MIN_SHARE_PCT) -> DataFrame:
@@ -317,14 +222,16 @@ def _spike_writer(spark: SparkSession, work_dir: str, lateness_days: int):
     """foreachBatch: write this batch's counts, then (re)write alerts of completed days.
 
     A day is complete once arrivals have reached ``lateness_days`` past its
-    end. Alerts are stored per arrival_date with dynamic partition overwrite,
-    so re-running a batch, or a late record reopening a day, rewrites that
-    day's alerts instead of repeating them.
+    end. Counts and alerts are laid out by arrival month; after each batch the
+    alerts of every month holding a day that this batch touched or completed
+    are recomputed from the counts of that month and replace the month's
+    alerts (dynamic partition overwrite). Re-running a batch, or a late record
+    reopening a day, therefore rewrites alerts instead of repeating them.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = _spike_partial(batch)
-        partial.write.mode("overwrite").parquet(f"{work_dir}/partials/batch={batch_id}")
+        partial.write.mode("overwrite").partitionBy("arrival_month").parquet(f"{work_dir}/partials/batch={batch_id}")
         counts = spark.read.parquet(f"{work_dir}/partials").where(F.col("batch") <= batch_id)
         last_day = utc_date("last_received_at")
         edges = counts.agg(
@@ -334,14 +241,18 @@ def _spike_writer(spark: SparkSession, work_dir: str, lateness_days: int):
             return
         age = F.datediff(F.lit(edges["edge"]), F.col("arrival_date"))
         prev_age = F.datediff(F.lit(edges["prev"]), F.col("arrival_date")) if edges["prev"] else F.lit(-1)
+        complete = age > lateness_days
         touched = F.col("batch") == batch_id
-        newly_complete = prev_age <= lateness_days
-        days = counts.where((age > lateness_days) & (touched | newly_complete)).select("arrival_date").distinct()
-        alerts = spikes_from(counts.join(days, "arrival_date", "left_semi"))
+        months = [r[0] for r in counts.where(complete & (touched | (prev_age <= lateness_days)))
+                  .select("arrival_month").distinct().collect()]
+        if not months:
+            return
+        in_months = counts.where(F.col("arrival_month").isin(months) & complete)
+        alerts = spikes_from(in_months).withColumn("arrival_month", F.date_format("arrival_date", "yyyy-MM"))
         (
             alerts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_date")
+            .partitionBy("arrival_month")
             .parquet(f"{work_dir}/alerts")
         )
 
@@ -366,7 +277,9 @@ def stream_return_spikes(
 
 def final_return_spikes(spark: SparkSession, work_dir: str) -> DataFrame:
     """Alerts over the whole feed read so far (every day, complete or not)."""
-    parts = _partials(spark, work_dir, "arrival_date date, product_id string, records long, last_received_at timestamp")
+    parts = _partials(
+        spark, work_dir, "arrival_date date, product_id string, records long, last_received_at timestamp"
+    )
     return spikes_from(parts)
 
 

@@ -70,8 +70,11 @@ def returns_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_files_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    built = report_files.build_reports(read_returns(spark, data_dir))
-    return report_files.write_reports(spark, built, run_folder(spark, "reports"))
+    built = report_files.persist_reports(report_files.build_reports(read_returns(spark, data_dir)))
+    try:
+        return report_files.write_reports(spark, built, run_folder(spark, "reports"))
+    finally:
+        report_files.unpersist_reports(built)
 
 
 def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ distributed Spark jobs; the fitted model scores any returns DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -67,22 +68,27 @@ def csat_risk_model(returns: DataFrame, test_fraction: float = 0.2, seed: int =
     Columns: train_rows, test_rows, low_csat_rate (share of low scores in the
     test rows), auc (area under the ROC curve), accuracy at a 0.5 threshold,
     and the accuracy of always predicting the majority class, for comparison.
+    The labelled input is pruned to the model's columns and persisted once,
+    since every pipeline stage and each optimiser iteration reads it.
     """
-    data = labelled(returns)
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    model = build_pipeline().fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg("label").alias("low_csat_rate"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-    )
-    return stats.select(
-        F.lit(train.count()).cast("long").alias("train_rows"),
-        "test_rows",
-        "low_csat_rate",
-        F.lit(float(auc)).alias("auc"),
-        "accuracy",
-        F.greatest(F.col("low_csat_rate"), 1 - F.col("low_csat_rate")).alias("majority_accuracy"),
-    )
+    columns = ["return_id", *CATEGORICAL, "resolution_days_f", "label"]
+    data = labelled(returns).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+        model = build_pipeline().fit(train)
+        scored = model.transform(test)
+        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+        stats = scored.agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.avg("label").alias("low_csat_rate"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        ).collect()[0]
+        train_rows = train.count()
+    finally:
+        data.unpersist()
+    rate = stats["low_csat_rate"]
+    row = (train_rows, stats["test_rows"], rate, float(auc), stats["accuracy"],
+           None if rate is None else max(rate, 1 - rate))
+    schema = ("train_rows long, test_rows long, low_csat_rate double, auc double, accuracy double, "
+              "majority_accuracy double")
+    return returns.sparkSession.createDataFrame([row], schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,17 +64,28 @@ def csv_ready(df: DataFrame) -> DataFrame:
     )
 
 
+def persist_reports(built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Persist each report (small aggregates), so writing, counting and the
+    bundle reuse one computation of each."""
+    return {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in built.items()}
+
+
+def unpersist_reports(built: dict[str, DataFrame]) -> None:
+    for df in built.values():
+        df.unpersist()
+
+
 def write_reports(spark: SparkSession, built: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each report to ``<out_dir>/<name>`` as one CSV file with a header,
     rows in report order, replacing earlier files. Returns ``report_name,
-    row_count`` with the data rows read back from each written folder."""
+    row_count`` with the number of data rows written for each report."""
     counts = []
     for name, df in built.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         csv_ready(df).coalesce(1).write.mode("overwrite").option("header", "true").option(
             "ignoreLeadingWhiteSpace", "false"
         ).option("ignoreTrailingWhiteSpace", "false").csv(path)
-        counts.append((name, spark.read.option("header", "true").csv(path).count()))
+        counts.append((name, df.count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 

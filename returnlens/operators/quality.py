@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnlens.plans.joins import flag_unmatched
+from returnlens.plans.joins import flag_keys, flag_unmatched
 from returnlens.schema import CSAT_RANGE, FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS, RETURNS_COLUMNS
 
 
@@ -105,8 +105,13 @@ def quarantine_returns(returns: DataFrame, products: DataFrame, customers: DataF
     than one row; every such row is listed), foreign_key (customer_id or
     product_id matches no dimension row), range (CSAT outside 1-5) and
     max_length. Rows breaking nothing are absent; repeated rows repeat.
+
+    Repeated ids are found by a map-side-combined count per id, so a hot id
+    never gathers its rows in one task; the fact is then flagged by joins
+    against the (usually small) sets of repeated and unmatched keys.
     """
-    with_dup = returns.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy("return_id")) > 1)
+    repeated = returns.groupBy("return_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    with_dup = flag_keys(returns, "return_id", repeated, "_dup")
     flagged = flag_unmatched(with_dup, "customer_id", customers, "_fk_customer_id")
     flagged = flag_unmatched(flagged, "product_id", products, "_fk_product_id")
     checks = _checks_of("product_returns", returns.select(*RETURNS_COLUMNS))

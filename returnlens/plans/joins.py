@@ -23,21 +23,33 @@ def unmatched_keys(fact: DataFrame, key: str, dimension: DataFrame, dim_key: str
     return fact.select(key).where(F.col(key).isNotNull()).distinct().join(dim_keys, key, "left_anti")
 
 
-def flag_unmatched(
+def flag_keys(
     fact: DataFrame,
     key: str,
-    dimension: DataFrame,
+    keys: DataFrame,
     flag: str,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """``fact`` plus a boolean ``flag``: true when ``key`` is null or matches no dimension key.
+    """``fact`` plus a boolean ``flag``: true when ``fact[key]`` is one of ``keys[key]``.
 
-    The unmatched key set is checkpointed (so it is computed once and survives
-    executor loss), counted, and broadcast only when it holds at most
+    The key set is materialised once (checkpointed, so it survives executor
+    loss), counted, and broadcast only when it holds at most
     ``max_broadcast_keys`` keys; otherwise a shuffle join adds the flag.
     """
-    orphans = unmatched_keys(fact, key, dimension).withColumn("_orphan", F.lit(True)).checkpoint(eager=True)
-    small = orphans.count() <= max_broadcast_keys
-    side = F.broadcast(orphans) if small else orphans
+    marked = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    marked = marked.checkpoint(eager=True)
+    side = F.broadcast(marked) if marked.count() <= max_broadcast_keys else marked
     joined = fact.join(side, key, "left")
-    return joined.withColumn(flag, F.col(key).isNull() | F.coalesce(F.col("_orphan"), F.lit(False))).drop("_orphan")
+    return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+
+
+def flag_unmatched(
+    fact: DataFrame,
+    key: str,
+    dimension: DataFrame,
+    flag: str,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """``fact`` plus a boolean ``flag``: true when ``key`` is null or matches no dimension key."""
+    flagged = flag_keys(fact, key, unmatched_keys(fact, key, dimension), flag, max_broadcast_keys)
+    return flagged.withColumn(flag, F.col(key).isNull() | F.col(flag))

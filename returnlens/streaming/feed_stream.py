@@ -219,14 +219,16 @@ def spikes_from(counts: DataFrame, min_records: int = SPIKE_MIN_RECORDS, min_sha
 
 
 def _spike_writer(spark: SparkSession, work_dir: str, lateness_days: int):
-    """foreachBatch: write this batch's counts, then (re)write alerts of completed days.
+    """foreachBatch: write this batch's counts, then re-emit alerts of completed days.
 
     A day is complete once arrivals have reached ``lateness_days`` past its
-    end. Counts and alerts are laid out by arrival month; after each batch the
-    alerts of every month holding a day that this batch touched or completed
-    are recomputed from the counts of that month and replace the month's
-    alerts (dynamic partition overwrite). Re-running a batch, or a late record
-    reopening a day, therefore rewrites alerts instead of repeating them.
+    end. After each batch, every arrival month holding a day that this batch
+    touched or completed is recomputed from all counts of that month; the
+    batch writes those months' alerts to ``alerts/batch=<id>`` and the list of
+    recomputed months to ``recomputed/batch=<id>``. A month's current alerts
+    are those of the latest batch that recomputed it, so re-running a batch,
+    or a late record changing a completed day, replaces alerts instead of
+    repeating or leaving stale ones.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -245,15 +247,12 @@ def _spike_writer(spark: SparkSession, work_dir: str, lateness_days: int):
         touched = F.col("batch") == batch_id
         months = [r[0] for r in counts.where(complete & (touched | (prev_age <= lateness_days)))
                   .select("arrival_month").distinct().collect()]
-        if not months:
-            return
-        in_months = counts.where(F.col("arrival_month").isin(months) & complete)
-        alerts = spikes_from(in_months).withColumn("arrival_month", F.date_format("arrival_date", "yyyy-MM"))
-        (
-            alerts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_month")
-            .parquet(f"{work_dir}/alerts")
+        alerts = spikes_from(counts.where(F.col("arrival_month").isin(months) & complete))
+        alerts.withColumn("arrival_month", F.date_format("arrival_date", "yyyy-MM")).write.mode("overwrite").parquet(
+            f"{work_dir}/alerts/batch={batch_id}"
+        )
+        spark.createDataFrame([(mo,) for mo in months], "arrival_month string").write.mode("overwrite").parquet(
+            f"{work_dir}/recomputed/batch={batch_id}"
         )
 
     return write
@@ -284,17 +283,29 @@ def final_return_spikes(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def emitted_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Alerts emitted so far for completed days."""
-    schema = "product_id string, records long, day_records long, share_pct double, arrival_date date"
+    """Alerts emitted so far for completed days: per month, those of the latest
+    batch that recomputed the month."""
+    alerts = _partials_with_batch(
+        spark, f"{work_dir}/alerts",
+        "batch int, arrival_date date, product_id string, records long, day_records long, share_pct double, "
+        "arrival_month string",
+    )
+    recomputed = _partials_with_batch(spark, f"{work_dir}/recomputed", "batch int, arrival_month string")
+    latest = recomputed.groupBy("arrival_month").agg(F.max("batch").alias("batch"))
+    return (
+        alerts.join(latest, ["arrival_month", "batch"], "left_semi")
+        .select("arrival_date", "product_id", "records", "day_records", "share_pct")
+        .orderBy("arrival_date", "product_id")
+    )
+
+
+def _partials_with_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        df = spark.read.parquet(f"{work_dir}/alerts")
+        return spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    return df.select("arrival_date", "product_id", "records", "day_records", "share_pct").orderBy(
-        "arrival_date", "product_id"
-    )
 
 
 # The final results of the streams stated over the whole feed at once, for tests.

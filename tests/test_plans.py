@@ -73,3 +73,14 @@ def test_cube_expands_aggregated_rows(returns):
 def test_aggregates_combine_before_shuffle(returns):
     plan = plan_of(reports.category_analysis(returns))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_dedup_and_latest_state_limit_before_shuffle(returns, spark):
+    from returnlens.operators import feed, quality
+    from returnlens.sources.tables import read_feed
+
+    for df in (quality.dedup_returns(returns), feed.latest_state(read_feed(spark, data_dir("sf0.01")))):
+        plan = plan_of(df)
+        assert "WindowGroupLimit" in plan
+        limit_at = plan.rindex("WindowGroupLimit")
+        assert "Exchange" in plan[:limit_at]

@@ -96,6 +96,21 @@ def test_spikes_equal_batch_and_alerts_not_repeated(spark, streamed):
     batch = rows_of(fs.spikes_from(fs._spike_partial(read_feed(spark, folder))))
     assert rows_of(fs.final_return_spikes(spark, works["spike"])) == batch
     emitted = rows_of(fs.emitted_alerts(spark, works["spike"]))
-    assert len(emitted) == len(set(emitted))
-    assert set(emitted) <= set(batch)
+    edge = read_feed(spark, folder).agg(F.max(utc_date("received_at"))).collect()[0][0]
+    completed = [r for r in batch if (edge - r[0]).days > 1]
+    assert emitted == completed
     assert len(emitted) > 0
+
+
+def test_kpis_with_rocksdb_state_store(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        folder = data_dir("sf0.001")
+        work = tempfile.mkdtemp(prefix="feed-rocks-")
+        fs.stream_kpis(spark, folder, work, file_pattern="return_feed.parquet")
+        got = fs.final_kpis(spark, work).collect()[0]
+        assert got.returns == read_feed(spark, folder).select("return_id").distinct().count()
+    finally:
+        spark.conf.set(key, before)

@@ -81,7 +81,7 @@ def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = report_files.dashboard_bundle(report_files.build_reports(read_returns(spark, data_dir)))
     folder = run_folder(spark, "bundle")
     report_files.write_bundle(bundle, folder)
-    return bundle
+    return report_files.read_bundle(spark, folder)
 
 
 def run_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +125,12 @@ def feed_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = run_folder(spark, "feed-quarantine")
-    held = feed.feed_quarantine(read_feed(spark, data_dir), read_products(spark, data_dir),
-                                read_customers(spark, data_dir))
-    held.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    folder = run_folder(spark, "feed-ingest")
+    store_dir, quarantine_dir = f"{folder}/returns", f"{folder}/quarantine"
+    merge_job.write_version(spark, store_dir, read_returns(spark, data_dir))
+    merge_job.ingest_feed(spark, store_dir, quarantine_dir, read_feed(spark, data_dir),
+                          read_products(spark, data_dir), read_customers(spark, data_dir))
+    return spark.read.parquet(quarantine_dir)
 
 
 def returns_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Approximate answers for very large tables: distinct counts by HyperLogLog++,
-quantiles by Greenwald-Khanna summaries, and heavy hitters by mergeable
-Misra-Gries summaries. Each keeps a bounded state per task and merges states
-across partitions, instead of shuffling every distinct value.
+"""Approximate answers for very large tables: distinct counts by HyperLogLog
+sketches, quantiles by Greenwald-Khanna summaries, and heavy hitters by
+mergeable Misra-Gries summaries. Each keeps a bounded state per task and
+merges states across partitions, instead of shuffling every distinct value.
 """
 
 from __future__ import annotations
@@ -12,17 +12,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches (1%).
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog sketch size: 2^14 buckets give a relative standard
+# error of about 1.04 / sqrt(2^14) = 0.8%, so a 3% bound holds at almost 4 sigma.
+DISTINCT_LG_K = 14
 # Quantile summaries keep rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_return_rate(returns: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = DISTINCT_LG_K) -> F.Column:
+    """Estimated number of distinct non-null values of ``col`` (DataSketches HLL).
+
+    The sketch is one compact binary buffer per group, merged across
+    partitions; ``hll_sketch_agg`` sketches can also be stored and unioned
+    later (``hll_union_agg``) to combine table parts without rescanning them.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_return_rate(returns: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct returns and orders, and their ratio in percent (not rounded)."""
     return returns.agg(
-        F.approx_count_distinct("return_id", rsd).alias("approx_returns"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
+        approx_distinct("return_id", lg_k).alias("approx_returns"),
+        approx_distinct("order_id", lg_k).alias("approx_orders"),
     ).select(
         "approx_returns",
         "approx_orders",
@@ -32,11 +43,11 @@ def approx_return_rate(returns: DataFrame, rsd: float = DISTINCT_RSD) -> DataFra
     )
 
 
-def approx_distinct_customers_by_region(returns: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_region(returns: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Exact row count and estimated distinct customers per region."""
     return (
         returns.groupBy("region")
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+        .agg(F.count(F.lit(1)).alias("rows"), approx_distinct("customer_id", lg_k).alias("approx_customers"))
         .orderBy(F.asc_nulls_first("region"))
     )
 

@@ -53,3 +53,13 @@ def flag_unmatched(
     """``fact`` plus a boolean ``flag``: true when ``key`` is null or matches no dimension key."""
     flagged = flag_keys(fact, key, unmatched_keys(fact, key, dimension), flag, max_broadcast_keys)
     return flagged.withColumn(flag, F.col(key).isNull() | F.col(flag))
+
+
+def broadcast_if_small(dimension: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """``dimension`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    For joins that adaptive execution cannot re-plan (streaming micro-batches),
+    this keeps a hot key on the other side from landing in one shuffle task,
+    while a dimension above the limit is still joined by shuffle.
+    """
+    return F.broadcast(dimension) if dimension.count() <= max_rows else dimension

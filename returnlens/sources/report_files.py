@@ -126,3 +126,10 @@ def dashboard_bundle(built: dict[str, DataFrame], generated_at: str | None = Non
 def write_bundle(bundle: DataFrame, path: str) -> None:
     """Write the bundle document as one JSON text file in ``path``, replacing the earlier one."""
     bundle.select("bundle").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_bundle(spark: SparkSession, path: str) -> DataFrame:
+    """The written bundle as ``generated_at, bundle``."""
+    text = spark.read.text(path)
+    return text.select(F.get_json_object("value", "$.generated_at").alias("generated_at"),
+                       F.col("value").alias("bundle"))

@@ -25,6 +25,7 @@ from returnlens.functions import measures as m
 from returnlens.functions.dates import due_date, utc_date
 from returnlens.functions.rounding import ratio, ratio_sql
 from returnlens.operators.feed import FEED_LATEST_STATE_SQL, LATE_AFTER_DAYS, STATE_ORDER_FIELDS
+from returnlens.plans.joins import broadcast_if_small
 from returnlens.schema import FEED_SCHEMA
 
 
@@ -49,10 +50,14 @@ def current_state_updates(feed_stream: DataFrame, catalog: DataFrame | None = No
     """Per micro-batch, the current state of every return the batch touched.
 
     With ``catalog`` each state carries the catalog category of its product
-    (null for unknown products), joined as a stream-static join.
+    (null for unknown products), joined as a stream-static join; adaptive
+    execution does not re-plan micro-batches, so the catalog is broadcast
+    when its checked size allows, which keeps a hot product from skewing the
+    join.
     """
     if catalog is not None:
-        records = feed_stream.join(catalog.select("product_id", "category"), "product_id", "left")
+        categories = broadcast_if_small(catalog.select("product_id", "category"))
+        records = feed_stream.join(categories, "product_id", "left")
     else:
         records = feed_stream.withColumn("category", F.lit(None).cast("string"))
     state = F.max(F.struct(*STATE_ORDER_FIELDS, "category")).alias("_state")

@@ -14,7 +14,7 @@ zero of the exact value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnlens.functions.rounding import ratio, ratio_sql
@@ -34,8 +34,29 @@ def cents(col: str = "return_cost") -> Column:
     return (F.col(col) * 100).cast("long")
 
 
-def accumulators(*, cost: bool = True, days: bool = True, csat: bool = True) -> list[Column]:
-    """Integral aggregate columns from which all measures are finished."""
+ACCUMULATOR_COLUMNS = (N, COST_CENTS, COST_N, DAYS_SUM, DAYS_N, CSAT_SUM, CSAT_N)
+
+
+def is_preaggregated(df: DataFrame) -> bool:
+    """Whether ``df`` already holds accumulator columns (rows are groups, not returns)."""
+    return N in df.columns
+
+
+def accumulators(
+    df: DataFrame | None = None, *, cost: bool = True, days: bool = True, csat: bool = True
+) -> list[Column]:
+    """Integral aggregate columns from which all measures are finished.
+
+    Over raw returns they count and sum the return columns; over a frame that
+    is already aggregated (see :func:`is_preaggregated`) they add up its
+    accumulators, so a report can roll up from a finer pre-aggregate.
+    """
+    if df is not None and is_preaggregated(df):
+        names = [N]
+        names += [COST_CENTS, COST_N] if cost else []
+        names += [DAYS_SUM, DAYS_N] if days else []
+        names += [CSAT_SUM, CSAT_N] if csat else []
+        return [F.sum(c).alias(c) for c in names]
     cols = [F.count(F.lit(1)).alias(N)]
     if cost:
         cols += [F.sum(cents()).alias(COST_CENTS), F.count("return_cost").alias(COST_N)]

@@ -27,17 +27,43 @@ def _distinct_count(df: DataFrame, col: str, alias: str) -> DataFrame:
     return df.select(col).where(F.col(col).isNotNull()).distinct().agg(F.count(F.lit(1)).alias(alias))
 
 
-def kpi_summary(returns: DataFrame) -> DataFrame:
+# Keys of the report pre-aggregate: every key any of the eight reports groups by.
+REPORT_KEYS = ("category", "region", "return_reason", "resolution_type", "month", "year", "quarter")
+
+
+def report_base(returns: DataFrame) -> DataFrame:
+    """The returns aggregated to the finest grain any of the eight reports needs.
+
+    One row per stored (category, region, return_reason, resolution_type,
+    month, year, quarter) and default service-level bucket, with the measure
+    accumulators and the first and last return date. Its size is bounded by
+    those key domains, not by the number of returns, so the reporting job
+    scans and shuffles the fact table once and rolls every report up from
+    this small frame.
+    """
+    return returns.groupBy(*REPORT_KEYS, sla_index().alias("_sla")).agg(
+        *m.accumulators(), F.min("return_date").alias("_first"), F.max("return_date").alias("_last")
+    )
+
+
+def kpi_summary(returns: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Headline KPIs over all returns, as one row.
 
     ``return_rate_pct`` divides distinct returns by distinct orders *that had a
     return*, so on clean data it is at least 100; it is null with no orders.
+    Totals come from ``base`` (see :func:`report_base`) when given; the
+    distinct counts always read the return and order ids.
     """
-    totals = returns.agg(
-        *m.accumulators(),
-        F.min("return_date").alias("data_start"),
-        F.max("return_date").alias("data_end"),
-    )
+    if base is not None:
+        totals = base.agg(
+            *m.accumulators(base), F.min("_first").alias("data_start"), F.max("_last").alias("data_end")
+        )
+    else:
+        totals = returns.agg(
+            *m.accumulators(),
+            F.min("return_date").alias("data_start"),
+            F.max("return_date").alias("data_end"),
+        )
     ids = _distinct_count(returns, "return_id", "total_returns")
     orders = _distinct_count(returns, "order_id", "unique_orders")
     return ids.crossJoin(orders).crossJoin(totals).select(
@@ -71,7 +97,7 @@ def category_analysis(returns: DataFrame) -> DataFrame:
     """Returns per category with cost, resolution time, CSAT and share of all rows."""
     return (
         returns.groupBy("category")
-        .agg(*m.accumulators())
+        .agg(*m.accumulators(returns))
         .select(
             "category",
             m.rows().alias("total_returns"),
@@ -99,7 +125,7 @@ def region_analysis(returns: DataFrame) -> DataFrame:
     """Returns per customer region with cost, mean cost, resolution time and CSAT."""
     return (
         returns.groupBy("region")
-        .agg(*m.accumulators())
+        .agg(*m.accumulators(returns))
         .select(
             "region",
             m.rows().alias("total_returns"),
@@ -125,7 +151,7 @@ def reason_analysis(returns: DataFrame) -> DataFrame:
     """Returns per return reason with cost, CSAT, resolution time and share."""
     return (
         returns.groupBy("return_reason")
-        .agg(*m.accumulators())
+        .agg(*m.accumulators(returns))
         .select(
             "return_reason",
             m.rows().alias("return_count"),
@@ -153,7 +179,7 @@ def monthly_trend(returns: DataFrame) -> DataFrame:
     """Monthly volume, cost, mean cost, resolution time and CSAT by stored labels."""
     return (
         returns.groupBy("month", "year", "quarter")
-        .agg(*m.accumulators())
+        .agg(*m.accumulators(returns))
         .select(
             "month",
             "year",
@@ -177,15 +203,24 @@ ORDER BY month NULLS FIRST, year NULLS FIRST, quarter NULLS FIRST
 """
 
 
-def sla_bucket_counts(returns: DataFrame, bounds: tuple[int, int, int] = (2, 5, 10)) -> DataFrame:
+DEFAULT_SLA_BOUNDS = (2, 5, 10)
+
+
+def sla_bucket_counts(returns: DataFrame, bounds: tuple[int, int, int] = DEFAULT_SLA_BOUNDS) -> DataFrame:
     """Per non-empty service-level bucket: label, count, share and CSAT, fastest first.
 
     Null resolution days fall in the last (Critical) bucket. Output columns are
     ``label, return_count, pct, avg_csat``; the two SLA reports rename them.
     """
+    if m.is_preaggregated(returns):
+        if "_sla" not in returns.columns or tuple(bounds) != DEFAULT_SLA_BOUNDS:
+            raise ValueError("a pre-aggregated input carries only the default service-level buckets")
+        bucket = F.col("_sla")
+    else:
+        bucket = sla_index(bounds)
     return (
-        returns.groupBy(sla_index(bounds).alias("_bucket"))
-        .agg(*m.accumulators(cost=False, days=False))
+        returns.groupBy(bucket.alias("_bucket"))
+        .agg(*m.accumulators(returns, cost=False, days=False))
         .select(
             sla_label(F.col("_bucket"), bounds).alias("label"),
             m.rows().alias("return_count"),
@@ -232,7 +267,7 @@ def resolution_types(returns: DataFrame) -> DataFrame:
     """Returns per resolution type with CSAT, resolution time and cost, best CSAT first."""
     return (
         returns.groupBy("resolution_type")
-        .agg(*m.accumulators())
+        .agg(*m.accumulators(returns))
         .select(
             "resolution_type",
             m.rows().alias("return_count"),
@@ -254,7 +289,7 @@ ORDER BY avg_csat DESC NULLS LAST, resolution_type ASC NULLS FIRST
 
 def category_reason_cells(returns: DataFrame) -> DataFrame:
     """Accumulators per (category, return_reason) cell, for the heatmap family."""
-    return returns.groupBy("category", "return_reason").agg(*m.accumulators(days=False))
+    return returns.groupBy("category", "return_reason").agg(*m.accumulators(returns, days=False))
 
 
 def heatmap_order(cost: str = "total_cost") -> list:

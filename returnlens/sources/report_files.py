@@ -43,9 +43,17 @@ BUNDLE_PANELS = {
 HEATMAP_CELLS_IN_BUNDLE = 20
 
 
-def build_reports(returns: DataFrame) -> dict[str, DataFrame]:
-    """All nine reports of the reporting job, keyed by report name."""
-    return {name: build(returns) for name, build in REPORT_BUILDERS.items()}
+def build_reports(returns: DataFrame, base: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All nine reports of the reporting job, keyed by report name.
+
+    With ``base`` (the persisted :func:`returnlens.operators.reports.report_base`
+    of ``returns``) every report rolls up from it, and only the distinct
+    counts of the summary read the returns again.
+    """
+    if base is None:
+        return {name: build(returns) for name, build in REPORT_BUILDERS.items()}
+    built = {name: build(base) for name, build in REPORT_BUILDERS.items() if name != "kpi_summary"}
+    return {"kpi_summary": reports.kpi_summary(returns, base), **built}
 
 
 def _plain_number(c: Column) -> Column:

@@ -24,3 +24,22 @@ CASES = [
 def test_report_matches_sql(spark, dataset, fn, sql):
     folder, con = dataset
     assert_same(fn(read_returns(spark, folder)), con, sql)
+
+
+def test_reports_roll_up_from_preaggregate(spark, dataset):
+    from returnlens.sources.report_files import build_reports
+
+    folder, _ = dataset
+    returns = read_returns(spark, folder)
+    direct = build_reports(returns)
+    rolled = build_reports(returns, reports.report_base(returns))
+    for name, df in direct.items():
+        assert rolled[name].columns == df.columns
+        assert rolled[name].collect() == df.collect(), name
+
+
+def test_preaggregate_rejects_other_sla_bounds(spark, dataset):
+    folder, _ = dataset
+    base = reports.report_base(read_returns(spark, folder))
+    with pytest.raises(ValueError):
+        reports.sla_buckets(base, (3, 6, 9))

@@ -11,6 +11,7 @@ folder, which must be shared storage on a cluster.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from returnlens.operators import (
@@ -70,17 +71,25 @@ def returns_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_files_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    built = report_files.persist_reports(report_files.build_reports(read_returns(spark, data_dir)))
+    returns = read_returns(spark, data_dir)
+    base = reports.report_base(returns).persist(StorageLevel.MEMORY_AND_DISK)
+    built = report_files.persist_reports(report_files.build_reports(returns, base))
     try:
         return report_files.write_reports(spark, built, run_folder(spark, "reports"))
     finally:
         report_files.unpersist_reports(built)
+        base.unpersist()
 
 
 def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle = report_files.dashboard_bundle(report_files.build_reports(read_returns(spark, data_dir)))
-    folder = run_folder(spark, "bundle")
-    report_files.write_bundle(bundle, folder)
+    returns = read_returns(spark, data_dir)
+    base = reports.report_base(returns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bundle = report_files.dashboard_bundle(report_files.build_reports(returns, base))
+        folder = run_folder(spark, "bundle")
+        report_files.write_bundle(bundle, folder)
+    finally:
+        base.unpersist()
     return report_files.read_bundle(spark, folder)
 
 

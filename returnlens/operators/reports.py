@@ -27,25 +27,53 @@ def _distinct_count(df: DataFrame, col: str, alias: str) -> DataFrame:
     return df.select(col).where(F.col(col).isNotNull()).distinct().agg(F.count(F.lit(1)).alias(alias))
 
 
-# Keys of the report pre-aggregate: every key any of the eight reports groups by.
-REPORT_KEYS = ("category", "region", "return_reason", "resolution_type", "month", "year", "quarter")
+# Group keys of the report pre-aggregate, and the key set each report reads.
+REPORT_KEYS = ("category", "region", "return_reason", "month", "year", "quarter", "_sla", "resolution_type")
+REPORT_KEY_SETS = {
+    "kpi_summary": (),
+    "category_analysis": ("category",),
+    "region_analysis": ("region",),
+    "reason_analysis": ("return_reason",),
+    "monthly_trend": ("month", "year", "quarter"),
+    "sla_buckets": ("_sla",),
+    "resolution_types": ("resolution_type",),
+    "category_reason_heatmap": ("category", "return_reason"),
+}
+
+
+def _set_id(keys: tuple[str, ...]) -> int:
+    """grouping_id of a key set: one bit per report key, set when the key is rolled up."""
+    n = len(REPORT_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(REPORT_KEYS) if k not in keys)
 
 
 def report_base(returns: DataFrame) -> DataFrame:
-    """The returns aggregated to the finest grain any of the eight reports needs.
-
-    One row per stored (category, region, return_reason, resolution_type,
-    month, year, quarter) and default service-level bucket, with the measure
-    accumulators and the first and last return date. Its size is bounded by
-    those key domains, not by the number of returns, so the reporting job
-    scans and shuffles the fact table once and rolls every report up from
-    this small frame.
+    """The returns aggregated once for all eight reports.
+
+    A grouping-sets aggregate over exactly the key sets the reports group by
+    (category; region; reason; month, year and quarter; service-level bucket;
+    resolution type; category and reason; and the grand total). Each input
+    row is expanded once per set inside the scan stage, and each task ships
+    at most one row per group of each set to the shuffle, so the fact table is
+    scanned once and the shuffle stays tiny whatever the data volume. Rows
+    carry the measure accumulators, the first and last return date, and
+    ``_set``, the set's ``grouping_id``; :func:`base_for` selects one set.
     """
-    return returns.groupBy(*REPORT_KEYS, sla_index().alias("_sla")).agg(
-        *m.accumulators(), F.min("return_date").alias("_first"), F.max("return_date").alias("_last")
+    with_bucket = returns.withColumn("_sla", sla_index())
+    sets = [list(keys) for keys in dict.fromkeys(REPORT_KEY_SETS.values())]
+    return with_bucket.groupingSets(sets, *REPORT_KEYS).agg(
+        F.grouping_id().cast("int").alias("_set"),
+        *m.accumulators(),
+        F.min("return_date").alias("_first"),
+        F.max("return_date").alias("_last"),
     )
 
 
+def base_for(base: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows of ``base`` for one key set: one row per group of those keys."""
+    return base.where(F.col("_set") == _set_id(keys))
+
+
 def kpi_summary(returns: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Headline KPIs over all returns, as one row.
 
@@ -55,6 +83,7 @@ def kpi_summary(returns: DataFrame, base: DataFrame | None = None) -> DataFrame:
     distinct counts always read the return and order ids.
     """
     if base is not None:
+        base = base_for(base, ())
         totals = base.agg(
             *m.accumulators(base), F.min("_first").alias("data_start"), F.max("_last").alias("data_end")
         )

@@ -52,8 +52,14 @@ def build_reports(returns: DataFrame, base: DataFrame | None = None) -> dict[str
     """
     if base is None:
         return {name: build(returns) for name, build in REPORT_BUILDERS.items()}
-    built = {name: build(base) for name, build in REPORT_BUILDERS.items() if name != "kpi_summary"}
-    return {"kpi_summary": reports.kpi_summary(returns, base), **built}
+    built = {"kpi_summary": reports.kpi_summary(returns, base)}
+    for name, keys in reports.REPORT_KEY_SETS.items():
+        if name != "kpi_summary":
+            built[name] = REPORT_BUILDERS[name](reports.base_for(base, keys))
+    built["recommendations"] = recommend.recommendations(
+        reports.base_for(base, ("category", "return_reason")), regions=reports.base_for(base, ("region",))
+    )
+    return built
 
 
 def _plain_number(c: Column) -> Column:

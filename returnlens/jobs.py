@@ -93,6 +93,14 @@ def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_files.read_bundle(spark, folder)
 
 
+def heatmap_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = report_files.export_heatmap_csv(read_returns(spark, data_dir), run_folder(spark, "export"))
+    return spark.read.option("header", "true").option("enforceSchema", "false").schema(
+        "`Category` string, `Return Reason` string, `Volume` bigint, `Total Cost` decimal(20,2), "
+        "`Avg Cost` decimal(20,2), `Avg CSAT` double"
+    ).csv(path)
+
+
 def run_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, read_base_tables(spark, data_dir), CATEGORY_CATALOG_SQL)
 

@@ -7,14 +7,14 @@ each report becomes an ordered array of row objects.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from returnlens.operators import recommend, reports
+from returnlens.operators import recommend, reports, slicing
 
 # Report name -> operator, in the order the reports are written.
 REPORT_BUILDERS = {
@@ -147,3 +147,37 @@ def read_bundle(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     return text.select(F.get_json_object("value", "$.generated_at").alias("generated_at"),
                        F.col("value").alias("bundle"))
+
+
+# Column headers of the dashboard's heatmap export, in file order.
+EXPORT_HEADERS = ("Category", "Return Reason", "Volume", "Total Cost", "Avg Cost", "Avg CSAT")
+
+
+def heatmap_export_rows(
+    returns: DataFrame, category: str | None = None, reason: str | None = None, k: int = 20
+) -> DataFrame:
+    """The heatmap table's rows under the export headers, both costs as 2-decimal numbers."""
+    detail = slicing.heatmap_detail(returns, category=category, reason=reason, k=k)
+    names = dict(zip(("category", "return_reason", "cnt", "total_cost", "avg_cost", "avg_csat"), EXPORT_HEADERS))
+    money = {"total_cost", "avg_cost"}
+    return detail.select(
+        *[(F.col(c).cast("decimal(20,2)") if c in money else F.col(c)).alias(h) for c, h in names.items()]
+    )
+
+
+def export_heatmap_csv(
+    returns: DataFrame,
+    out_dir: str,
+    as_of: date | None = None,
+    category: str | None = None,
+    reason: str | None = None,
+    k: int = 20,
+) -> str:
+    """Write the dashboard's heatmap export, ``<out_dir>/returns_export_<date>``, as
+    one CSV file with a header; returns its folder. ``as_of`` defaults to
+    today's UTC date; the filters are those of the heatmap table."""
+    stamp = (as_of or datetime.now(timezone.utc).date()).isoformat()
+    path = f"{out_dir.rstrip('/')}/returns_export_{stamp}"
+    rows = heatmap_export_rows(returns, category=category, reason=reason, k=k)
+    rows.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    return path

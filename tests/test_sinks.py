@@ -13,7 +13,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from returnlens.operators import feed, reports
+from returnlens.operators import feed, reports, slicing
 from returnlens.plans import merge_job
 from returnlens.plans.report_job import run_report_job
 from returnlens.schema import RETURNS_COLUMNS, RETURNS_SCHEMA, SCHEMAS
@@ -191,3 +191,18 @@ def test_run_sql(spark):
     tables = read_base_tables(spark, data_dir("sf0.01"))
     df = run_sql(spark, tables, CATEGORY_CATALOG_SQL)
     assert df.agg(F.sum("returns")).collect()[0][0] == tables["product_returns"].count()
+
+
+def test_heatmap_export(spark):
+    returns = read_returns(spark, data_dir("sf0.01"))
+    path = report_files.export_heatmap_csv(returns, _fresh(), dt.date(2026, 3, 1), category="Electronics")
+    assert path.endswith("returns_export_2026-03-01")
+    part = [f for f in os.listdir(path) if f.endswith(".csv")][0]
+    lines = open(os.path.join(path, part), encoding="utf-8").read().splitlines()
+    assert lines[0] == ",".join(report_files.EXPORT_HEADERS)
+    detail = slicing.heatmap_detail(returns, category="Electronics").collect()
+    assert len(lines) - 1 == len(detail)
+    for line, row in zip(lines[1:], detail):
+        fields = line.split(",")
+        assert fields[0] == row.category and int(fields[2]) == row.cnt
+        assert fields[3] == f"{Decimal(str(row.total_cost)):.2f}" and fields[4] == f"{Decimal(str(row.avg_cost)):.2f}"

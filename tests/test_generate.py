@@ -1,0 +1,53 @@
+"""Synthetic generators: valid, repeatable at any partitioning, and shaped like the parameters."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from returnlens.operators import generate, quality, reports
+
+
+@pytest.fixture(scope="module")
+def generated(spark):
+    products = generate.generate_products(spark, n=400, partitions=3)
+    customers = generate.generate_customers(spark, n=2000, partitions=2)
+    returns = generate.generate_returns(spark, products, customers, n=20000, n_customers=2000, partitions=5)
+    return products, customers, returns
+
+
+def test_same_rows_at_any_partitioning(spark, generated):
+    products, customers, returns = generated
+    p2 = generate.generate_products(spark, n=400, partitions=7)
+    c2 = generate.generate_customers(spark, n=2000, partitions=1)
+    r2 = generate.generate_returns(spark, p2, c2, n=20000, n_customers=2000, partitions=11)
+    for a, b in ((products, p2), (customers, c2), (returns, r2)):
+        assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_generated_tables_pass_the_audit(generated):
+    products, customers, returns = generated
+    audit = quality.constraint_audit(
+        {"product_returns": returns, "product_catalog": products, "customer_accounts": customers})
+    assert all(r.violations == 0 for r in audit.collect())
+    assert returns.count() == 20000
+
+
+def test_shares_follow_weights(generated):
+    _, customers, returns = generated
+    n = returns.count()
+    for name, weight, *_ in generate.REASONS:
+        share = returns.where(F.col("return_reason") == name).count() / n
+        assert abs(share - weight / 100) < 0.015, name
+    tiers = {r[0]: r[1] for r in customers.groupBy("customer_tier").count().collect()}
+    for name, weight in generate.TIERS:
+        assert abs(tiers[name] / 2000 - weight / 100) < 0.04
+
+
+def test_typical_figures(generated):
+    _, _, returns = generated
+    summary = reports.kpi_summary(returns).collect()[0]
+    assert 3.9 < summary.avg_resolution_days < 4.6
+    assert 2.3 < summary.avg_csat < 2.8
+    assert summary.data_start.isoformat() >= "2024-01-01" and summary.data_end.isoformat() <= "2025-12-31"
+    assert summary.return_rate_pct >= 100

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from returnlens.functions import measures as m
 from returnlens.functions.labels import tier_rank
 from returnlens.functions.rounding import ratio, ratio_sql
-from returnlens.operators.reports import _distinct_count, _sla_case_sql, _sla_order_sql, sla_bucket_counts
+from returnlens.operators.reports import distinct_count, sla_case_sql, sla_order_sql, sla_bucket_counts
 from returnlens.schema import TIER_ORDER
 
 
@@ -22,8 +22,8 @@ def return_rate(returns: DataFrame) -> DataFrame:
 
     The rate is null when there are no orders; repeated rows change nothing.
     """
-    ids = _distinct_count(returns, "return_id", "total_returns")
-    orders = _distinct_count(returns, "order_id", "total_orders")
+    ids = distinct_count(returns, "return_id", "total_returns")
+    orders = distinct_count(returns, "order_id", "total_orders")
     return ids.crossJoin(orders).select(
         "total_returns", "total_orders", m.pct("total_returns", "total_orders").alias("return_rate_pct")
     )
@@ -99,11 +99,11 @@ def resolution_sla(returns: DataFrame, bounds: tuple[int, int, int] = (2, 5, 10)
 
 
 RESOLUTION_SLA_SQL = f"""
-SELECT {_sla_case_sql()} AS resolution_bucket, COUNT(*) AS return_count,
+SELECT {sla_case_sql()} AS resolution_bucket, COUNT(*) AS return_count,
        {m.sql_pct('COUNT(*)', 'SUM(COUNT(*)) OVER ()')} AS pct_of_total,
        {m.SQL_AVG_CSAT} AS avg_csat
-FROM product_returns GROUP BY {_sla_order_sql()}, {_sla_case_sql()}
-ORDER BY {_sla_order_sql()}
+FROM product_returns GROUP BY {sla_order_sql()}, {sla_case_sql()}
+ORDER BY {sla_order_sql()}
 """
 
 

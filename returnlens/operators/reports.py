@@ -18,7 +18,7 @@ from returnlens.functions import measures as m
 from returnlens.functions.labels import sla_index, sla_label, sla_labels
 
 
-def _distinct_count(df: DataFrame, col: str, alias: str) -> DataFrame:
+def distinct_count(df: DataFrame, col: str, alias: str) -> DataFrame:
     """One row with the number of distinct non-null values of ``col``.
 
     Deduplicating one column at a time keeps each shuffle to that column,
@@ -93,8 +93,8 @@ def kpi_summary(returns: DataFrame, base: DataFrame | None = None) -> DataFrame:
             F.min("return_date").alias("data_start"),
             F.max("return_date").alias("data_end"),
         )
-    ids = _distinct_count(returns, "return_id", "total_returns")
-    orders = _distinct_count(returns, "order_id", "unique_orders")
+    ids = distinct_count(returns, "return_id", "total_returns")
+    orders = distinct_count(returns, "order_id", "unique_orders")
     return ids.crossJoin(orders).crossJoin(totals).select(
         "total_returns",
         "unique_orders",
@@ -267,7 +267,7 @@ def sla_buckets(returns: DataFrame, bounds: tuple[int, int, int] = (2, 5, 10)) -
     return sla_bucket_counts(returns, bounds).withColumnRenamed("label", "sla_bucket")
 
 
-def _sla_case_sql(bounds: tuple[int, int, int] = (2, 5, 10)) -> str:
+def sla_case_sql(bounds: tuple[int, int, int] = (2, 5, 10)) -> str:
     labels = sla_labels(bounds)
     return (
         f"CASE WHEN resolution_days <= {bounds[0]} THEN '{labels[0]}' "
@@ -276,7 +276,7 @@ def _sla_case_sql(bounds: tuple[int, int, int] = (2, 5, 10)) -> str:
     )
 
 
-def _sla_order_sql(bounds: tuple[int, int, int] = (2, 5, 10)) -> str:
+def sla_order_sql(bounds: tuple[int, int, int] = (2, 5, 10)) -> str:
     return (
         f"CASE WHEN resolution_days <= {bounds[0]} THEN 0 WHEN resolution_days <= {bounds[1]} THEN 1 "
         f"WHEN resolution_days <= {bounds[2]} THEN 2 ELSE 3 END"
@@ -284,11 +284,11 @@ def _sla_order_sql(bounds: tuple[int, int, int] = (2, 5, 10)) -> str:
 
 
 SLA_BUCKETS_SQL = f"""
-SELECT {_sla_case_sql()} AS sla_bucket, COUNT(*) AS return_count,
+SELECT {sla_case_sql()} AS sla_bucket, COUNT(*) AS return_count,
        {m.sql_pct('COUNT(*)', 'SUM(COUNT(*)) OVER ()')} AS pct,
        {m.SQL_AVG_CSAT} AS avg_csat
-FROM product_returns GROUP BY {_sla_order_sql()}, {_sla_case_sql()}
-ORDER BY {_sla_order_sql()}
+FROM product_returns GROUP BY {sla_order_sql()}, {sla_case_sql()}
+ORDER BY {sla_order_sql()}
 """
 
 

@@ -7,26 +7,39 @@ so Parquet row-group statistics skip most groups for finer filters.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.schema import RETURNS_COLUMNS, SCHEMAS
 
-# Files written per (year, month) partition; raise it with the data volume so
-# that files stay near a few hundred megabytes.
-DEFAULT_FILES_PER_MONTH = 4
+# Rows per written file (about 150-250 MB of Parquet for this table).
+DEFAULT_ROWS_PER_FILE = 4_000_000
+
+
+def _month_key() -> F.Column:
+    return F.concat_ws("|", F.col("year").cast("string"), F.col("month"))
 
 
-def write_returns_partitioned(returns: DataFrame, path: str, files_per_month: int = DEFAULT_FILES_PER_MONTH) -> None:
+def write_returns_partitioned(returns: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
     """Replace the stored fact table at ``path``, partitioned by year and month.
 
-    Rows are spread over ``files_per_month`` writers per month by a hash of the
-    return id, so no single task writes a whole month however large it is.
+    A first, cheap pass counts rows per month (two columns, one row per month
+    back to the driver). Each month is then spread over ceil(rows /
+    ``rows_per_file``) writers by a hash of the return id, so files stay near
+    the target size and no task writes a whole month however large it is.
     """
-    bucket = F.pmod(F.xxhash64("return_id"), F.lit(files_per_month))
+    rows = returns.select(*RETURNS_COLUMNS)
+    per_month = rows.groupBy(_month_key().alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()
+    writers = {r["k"]: max(1, math.ceil(r["n"] / rows_per_file)) for r in per_month}
+    if not writers:
+        rows.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+        return
+    fan_out = F.create_map(*[F.lit(x) for kv in writers.items() for x in kv])[_month_key()]
+    bucket = F.pmod(F.xxhash64("return_id"), F.coalesce(fan_out, F.lit(1)))
     (
-        returns.select(*RETURNS_COLUMNS)
-        .repartition("year", "month", bucket)
+        rows.repartition(sum(writers.values()), "year", "month", bucket)
         .sortWithinPartitions("year", "month", "return_date", "category")
         .write.mode("overwrite")
         .partitionBy("year", "month")
@@ -39,12 +52,12 @@ def read_stored_returns(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["product_returns"]).parquet(path).select(*RETURNS_COLUMNS)
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str, files_per_month: int = DEFAULT_FILES_PER_MONTH) -> dict[str, str]:
+def write_tables(tables: dict[str, DataFrame], out_dir: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> dict[str, str]:
     """Replace the stored fact and dimension tables under ``out_dir``; returns their folders."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
     for name, df in tables.items():
         if name == "product_returns":
-            write_returns_partitioned(df, paths[name], files_per_month)
+            write_returns_partitioned(df, paths[name], rows_per_file)
         else:
             df.write.mode("overwrite").parquet(paths[name])
     return paths

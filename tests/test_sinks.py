@@ -206,3 +206,18 @@ def test_heatmap_export(spark):
         fields = line.split(",")
         assert fields[0] == row.category and int(fields[2]) == row.cnt
         assert fields[3] == f"{Decimal(str(row.total_cost)):.2f}" and fields[4] == f"{Decimal(str(row.avg_cost)):.2f}"
+
+
+def test_store_spreads_large_months_over_files(spark):
+    returns = read_returns(spark, data_dir("sf0.01"))
+    path = os.path.join(_fresh(), "returns")
+    store.write_returns_partitioned(returns, path, rows_per_file=500)
+    per_month = {(r.year, r.month): r["count"] for r in returns.groupBy("year", "month").count().collect()}
+    many = 0
+    for (year, month), n in per_month.items():
+        folder = os.path.join(path, f"year={year}", f"month={month}")
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= -(-n // 500)
+        many += len(files) > 1
+    assert many > 0
+    assert _same_rows(store.read_stored_returns(spark, path), returns)

@@ -114,3 +114,20 @@ def test_kpis_with_rocksdb_state_store(spark):
         assert got.returns == read_feed(spark, folder).select("return_id").distinct().count()
     finally:
         spark.conf.set(key, before)
+
+
+def test_streams_on_odd_tables_match_sql(spark):
+    from tests.conftest import assert_same, duck_for
+
+    folder = data_dir("odd")
+    con = duck_for(folder)
+    pattern = "return_feed.parquet"
+    works = {k: tempfile.mkdtemp(prefix=f"feed-odd-{k}-") for k in ("kpi", "cat", "day", "spike")}
+    fs.stream_kpis(spark, folder, works["kpi"], file_pattern=pattern)
+    fs.stream_category_cost(spark, folder, read_products(spark, folder), works["cat"], file_pattern=pattern)
+    fs.stream_daily_arrivals(spark, folder, works["day"], file_pattern=pattern)
+    fs.stream_return_spikes(spark, folder, works["spike"], file_pattern=pattern)
+    assert_same(fs.final_kpis(spark, works["kpi"]), con, fs.FEED_STREAM_KPIS_SQL)
+    assert_same(fs.final_category_cost(spark, works["cat"]), con, fs.FEED_CATEGORY_COST_STREAM_SQL)
+    assert_same(fs.final_daily_arrivals(spark, works["day"]), con, fs.FEED_DAILY_ARRIVALS_SQL)
+    assert_same(fs.final_return_spikes(spark, works["spike"]), con, fs.FEED_RETURN_SPIKES_SQL)

@@ -66,6 +66,7 @@ def test_csv_round_trip_of_tables(spark):
 
 
 def test_csv_read_fails_on_malformed_date(spark):
+    # The file is deliberately corrupted for the test: 2024-02-29 becomes the impossible 2024-02-30.
     path = os.path.join(_fresh(), "bad")
     os.makedirs(path)
     df = _odd_returns(spark).limit(1)
@@ -80,6 +81,7 @@ def test_csv_read_fails_on_malformed_date(spark):
 
 
 def test_csv_read_fails_on_swapped_header(spark):
+    # The header is deliberately corrupted for the test: two column names trade places.
     good = os.path.join(_fresh(), "good")
     csv_files.write_table_csv(_odd_returns(spark).limit(1), good)
     part = [f for f in os.listdir(good) if f.endswith(".csv")][0]

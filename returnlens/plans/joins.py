@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnlens.plans.workspace import run_folder
+
 # Largest key set broadcast to every task; far below executor memory.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -32,12 +34,15 @@ def flag_keys(
 ) -> DataFrame:
     """``fact`` plus a boolean ``flag``: true when ``fact[key]`` is one of ``keys[key]``.
 
-    The key set is materialised once (checkpointed, so it survives executor
-    loss), counted, and broadcast only when it holds at most
+    The key set is computed once and written to a fresh folder under the
+    session's checkpoint folder (so it survives executor loss and is not
+    recomputed), counted, and broadcast only when it holds at most
     ``max_broadcast_keys`` keys; otherwise a shuffle join adds the flag.
     """
-    marked = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    marked = marked.checkpoint(eager=True)
+    spark = fact.sparkSession
+    folder = run_folder(spark, "key-set")
+    keys.select(key).where(F.col(key).isNotNull()).distinct().write.parquet(folder)
+    marked = spark.read.parquet(folder).withColumn("_hit", F.lit(True))
     side = F.broadcast(marked) if marked.count() <= max_broadcast_keys else marked
     joined = fact.join(side, key, "left")
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")

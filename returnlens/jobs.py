@@ -42,6 +42,7 @@ from returnlens.sources.tables import (
     read_feed,
     read_products,
     read_returns,
+    table_path,
 )
 from returnlens.streaming import feed_stream
 
@@ -126,7 +127,7 @@ def feed_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "returns-store")
-    merge_job.write_version(spark, folder, read_returns(spark, data_dir))
+    merge_job.adopt_table(spark, folder, table_path(data_dir, "product_returns"))
     merge_job.apply_feed(
         spark, folder, read_feed(spark, data_dir), read_products(spark, data_dir), read_customers(spark, data_dir)
     )
@@ -144,7 +145,7 @@ def feed_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "feed-ingest")
     store_dir, quarantine_dir = f"{folder}/returns", f"{folder}/quarantine"
-    merge_job.write_version(spark, store_dir, read_returns(spark, data_dir))
+    merge_job.adopt_table(spark, store_dir, table_path(data_dir, "product_returns"))
     merge_job.ingest_feed(spark, store_dir, quarantine_dir, read_feed(spark, data_dir),
                           read_products(spark, data_dir), read_customers(spark, data_dir))
     return spark.read.parquet(quarantine_dir)

@@ -2,7 +2,9 @@
 
 The store keeps each table version in its own folder (``v=<n>``, partitioned
 by year and month) and records a version as current only after its data is
-fully written (``_commits/v=<n>``). A merge reads the current version, writes
+fully written (``_commits/v=<n>``, holding the version and its data path). A
+store can also adopt an existing table as a version by reference, so starting
+a store over a large table does not copy it. A merge reads the current version, writes
 the merged table as the next version and then commits it. A run stopped
 before the commit leaves the current version untouched; running it again
 rewrites the uncommitted folder, so no record is lost or applied twice. The
@@ -26,37 +28,56 @@ def version_path(store_dir: str, version: int) -> str:
     return f"{store_dir.rstrip('/')}/v={version}"
 
 
-def current_version(spark: SparkSession, store_dir: str) -> int:
-    """The newest committed version, or -1 for an empty store."""
+def _latest_commit(spark: SparkSession, store_dir: str) -> tuple[int, str | None]:
+    """(newest committed version, its data path), or (-1, None) for an empty store."""
     try:
-        commits = spark.read.schema("version long").json(_commits(store_dir))
+        commits = spark.read.schema("version long, path string").json(_commits(store_dir))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return -1
+            return -1, None
         raise
-    latest = commits.agg(F.max("version")).collect()[0][0]
-    return -1 if latest is None else int(latest)
+    latest = commits.orderBy(F.desc("version")).limit(1).collect()
+    return (-1, None) if not latest else (int(latest[0]["version"]), latest[0]["path"])
+
+
+def current_version(spark: SparkSession, store_dir: str) -> int:
+    """The newest committed version, or -1 for an empty store."""
+    return _latest_commit(spark, store_dir)[0]
 
 
-def _commit(spark: SparkSession, store_dir: str, version: int) -> None:
-    marker = spark.createDataFrame([(version,)], "version long")
+def _commit(spark: SparkSession, store_dir: str, version: int, path: str) -> None:
+    marker = spark.createDataFrame([(version, path)], "version long, path string")
     marker.coalesce(1).write.mode("overwrite").json(f"{_commits(store_dir)}/v={version}")
 
 
 def write_version(spark: SparkSession, store_dir: str, returns: DataFrame) -> int:
     """Write ``returns`` as the next version of the store and commit it; returns the version."""
     version = current_version(spark, store_dir) + 1
-    write_returns_partitioned(returns, version_path(store_dir, version))
-    _commit(spark, store_dir, version)
+    path = version_path(store_dir, version)
+    write_returns_partitioned(returns, path)
+    _commit(spark, store_dir, version, path)
+    return version
+
+
+def adopt_table(spark: SparkSession, store_dir: str, path: str) -> int:
+    """Commit the returns table stored at ``path`` as the next version, without copying it.
+
+    The table must keep its contents while the store refers to it; merges
+    never write to an adopted path, they write new versions in the store.
+    """
+    version = current_version(spark, store_dir) + 1
+    if not read_stored_returns(spark, path).inputFiles():
+        raise FileNotFoundError(f"no returns table at {path}")
+    _commit(spark, store_dir, version, path)
     return version
 
 
 def read_current(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current committed returns table of the store."""
-    version = current_version(spark, store_dir)
+    version, path = _latest_commit(spark, store_dir)
     if version < 0:
         raise FileNotFoundError(f"no committed version in {store_dir}")
-    return read_stored_returns(spark, version_path(store_dir, version))
+    return read_stored_returns(spark, path)
 
 
 def apply_feed(spark: SparkSession, store_dir: str, feed: DataFrame, products: DataFrame, customers: DataFrame) -> int:

@@ -223,3 +223,17 @@ def test_store_spreads_large_months_over_files(spark):
         many += len(files) > 1
     assert many > 0
     assert _same_rows(store.read_stored_returns(spark, path), returns)
+
+
+def test_store_adopts_table_without_copying(spark):
+    folder = data_dir("sf0.01")
+    returns, f = read_returns(spark, folder), read_feed(spark, folder)
+    p, c = read_products(spark, folder), read_customers(spark, folder)
+    store_dir = _fresh()
+    source = os.path.join(folder, "product_returns.parquet")
+    assert merge_job.adopt_table(spark, store_dir, source) == 0
+    assert not os.path.exists(merge_job.version_path(store_dir, 0))
+    assert merge_job.apply_feed(spark, store_dir, f, p, c) == 1
+    assert _same_rows(merge_job.read_current(spark, store_dir), feed.merge_feed(returns, f, p, c))
+    with pytest.raises(Exception):
+        merge_job.adopt_table(spark, store_dir, os.path.join(_fresh(), "missing"))

@@ -68,11 +68,17 @@ def csat_risk_model(returns: DataFrame, test_fraction: float = 0.2, seed: int =
     Columns: train_rows, test_rows, low_csat_rate (share of low scores in the
     test rows), auc (area under the ROC curve), accuracy at a 0.5 threshold,
     and the accuracy of always predicting the majority class, for comparison.
-    The labelled input is pruned to the model's columns and persisted once,
-    since every pipeline stage and each optimiser iteration reads it.
+    The labelled input is pruned to the model's columns, spread over at least
+    as many partitions as there are cores (every optimiser iteration is a
+    pass over it), and persisted once, since every pipeline stage and each
+    iteration reads it.
     """
     columns = ["return_id", *CATEGORICAL, "resolution_days_f", "label"]
-    data = labelled(returns).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    data = labelled(returns).select(*columns)
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
         model = build_pipeline().fit(train)

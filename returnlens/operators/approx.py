@@ -59,7 +59,8 @@ def approx_resolution_days_quantiles(returns: DataFrame, accuracy: int = QUANTIL
         returns.where(F.col("resolution_days").isNotNull())
         .groupBy("region")
         .agg(F.count(F.lit(1)).alias("rows_used"), q.alias("_q"))
-        .select("region", "rows_used", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+        .select("region", "rows_used",
+                *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
         .orderBy(F.asc_nulls_first("region"))
     )
 

@@ -27,7 +27,9 @@ def unique_customers(customers: DataFrame) -> DataFrame:
     return customers.dropDuplicates(["customer_id"])
 
 
-def enrich_returns(raw: DataFrame, products: DataFrame, customers: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
+def enrich_returns(
+    raw: DataFrame, products: DataFrame, customers: DataFrame, *, keep_unmatched: bool = False
+) -> DataFrame:
     """Raw return records in the 18-column returns layout.
 
     Adds category and product_price (the catalog's unit_price), region and

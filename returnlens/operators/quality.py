@@ -118,7 +118,9 @@ def quarantine_returns(returns: DataFrame, products: DataFrame, customers: DataF
     checks.append(("duplicate_key", "return_id", F.col("_dup")))
     checks += [("foreign_key", key, F.col(f"_fk_{key}")) for key, _ in FOREIGN_KEYS]
     broken = F.filter(
-        F.array(*[F.when(pred, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name"))) for r, c, pred in checks]),
+        F.array(
+            *[F.when(pred, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name"))) for r, c, pred in checks]
+        ),
         lambda x: x.isNotNull(),
     )
     return flagged.select("return_id", F.explode(broken).alias("_b")).select("return_id", "_b.rule", "_b.column_name")

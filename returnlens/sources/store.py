@@ -52,7 +52,9 @@ def read_stored_returns(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["product_returns"]).parquet(path).select(*RETURNS_COLUMNS)
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> dict[str, str]:
+def write_tables(
+    tables: dict[str, DataFrame], out_dir: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE
+) -> dict[str, str]:
     """Replace the stored fact and dimension tables under ``out_dir``; returns their folders."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
     for name, df in tables.items():

@@ -210,7 +210,9 @@ def _spike_partial(batch: DataFrame) -> DataFrame:
     ).withColumn("arrival_month", F.date_format("arrival_date", "yyyy-MM"))
 
 
-def spikes_from(counts: DataFrame, min_records: int = SPIKE_MIN_RECORDS, min_share_pct: int = SPIKE_MIN_SHARE_PCT) -> DataFrame:
+def spikes_from(
+    counts: DataFrame, min_records: int = SPIKE_MIN_RECORDS, min_share_pct: int = SPIKE_MIN_SHARE_PCT
+) -> DataFrame:
     """Alert rows from (arrival_date, product_id, records) counts."""
     per_product = counts.groupBy("arrival_date", "product_id").agg(F.sum("records").cast("long").alias("records"))
     per_day = per_product.groupBy("arrival_date").agg(F.sum("records").cast("long").alias("day_records"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlens.plans.workspace import run_folder
+from returnlens.plans.workspace import materialise, run_folder
 
 MAX_ROUNDS = 60
 # Pointer jumps per round: each follows a label to the label it points to.
@@ -73,24 +73,18 @@ def shared_order_customer_groups(returns: DataFrame, max_rounds: int = MAX_ROUND
     label changes; labels only decrease and always name a customer of the
     same group, so the result is the group's smallest customer.
     """
-    spark = returns.sparkSession
-    folder = run_folder(spark, "customer-groups")
-
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    edges = materialise(shared_order_edges(returns), "edges")
+    folder = run_folder(returns.sparkSession, "customer-groups")
+    edges = materialise(shared_order_edges(returns), f"{folder}/edges")
     labels = materialise(
         edges.groupBy(F.col("src").alias("customer_id"))
         .agg(F.min("dst").alias("_nbr"))
         .select("customer_id", F.least("customer_id", "_nbr").alias("label"), F.lit(True).alias("_changed")),
-        "labels-0",
+        f"{folder}/labels-0",
     )
     for round_no in range(1, max_rounds + 1):
         updated = _propagate(edges, labels.drop("_changed"))
         labels = materialise(updated.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"),
-                             f"labels-{round_no}")
+                             f"{folder}/labels-{round_no}")
         if labels.where("_changed").limit(1).count() == 0:
             break
     else:

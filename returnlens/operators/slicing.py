@@ -14,6 +14,7 @@ from returnlens.functions import measures as m
 from returnlens.functions.labels import band
 from returnlens.functions.rounding import ratio, ratio_sql
 from returnlens.operators import reports
+from returnlens.plans.workspace import materialise, run_folder
 
 # Dashboard filter name -> column of product_returns.
 FILTER_COLUMNS = {"category": "category", "region": "region", "year": "year", "reason": "return_reason"}
@@ -81,7 +82,10 @@ def filter_panel(
 
     Reports are computed over all rows and then filtered, so shares are not
     recomputed. The service-level and resolution panels pass through whole.
-    One row per kept panel row: ``panel, label, return_count``.
+    One row per kept panel row: ``panel, label, return_count``. All six panels
+    roll up from one grouping-sets aggregate of the returns (a few hundred
+    rows), written once to a run folder under the checkpoint folder, so the
+    fact table is scanned once.
     """
 
     def panel(name: str, report: DataFrame, label: str, count: str, column: str | None, value) -> DataFrame:
@@ -90,13 +94,22 @@ def filter_panel(
         return report.select(F.lit(name).alias("panel"), F.col(label).cast("string").alias("label"),
                              F.col(count).alias("return_count"))
 
+    base = materialise(reports.report_base(returns), run_folder(returns.sparkSession, "filter-panel"))
+
+    def rolled(report: str) -> DataFrame:
+        return reports.base_for(base, reports.REPORT_KEY_SETS[report])
+
     parts = [
-        panel("category", reports.category_analysis(returns), "category", "total_returns", "category", category),
-        panel("region", reports.region_analysis(returns), "region", "total_returns", "region", region),
-        panel("reason", reports.reason_analysis(returns), "return_reason", "return_count", "return_reason", reason),
-        panel("monthly", reports.monthly_trend(returns), "month", "total_returns", "year", year),
-        panel("sla", reports.sla_buckets(returns), "sla_bucket", "return_count", None, None),
-        panel("resolution", reports.resolution_types(returns), "resolution_type", "return_count", None, None),
+        panel("category", reports.category_analysis(rolled("category_analysis")), "category", "total_returns",
+              "category", category),
+        panel("region", reports.region_analysis(rolled("region_analysis")), "region", "total_returns",
+              "region", region),
+        panel("reason", reports.reason_analysis(rolled("reason_analysis")), "return_reason", "return_count",
+              "return_reason", reason),
+        panel("monthly", reports.monthly_trend(rolled("monthly_trend")), "month", "total_returns", "year", year),
+        panel("sla", reports.sla_buckets(rolled("sla_buckets")), "sla_bucket", "return_count", None, None),
+        panel("resolution", reports.resolution_types(rolled("resolution_types")), "resolution_type",
+              "return_count", None, None),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,3 +23,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/returnlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``folder`` and read it back.
+
+    This computes ``df`` once and cuts its lineage, so several later uses (or a
+    lost executor) read the stored rows instead of recomputing them; use it
+    for small intermediate results reused by several branches or rounds.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -84,3 +84,10 @@ def test_dedup_and_latest_state_limit_before_shuffle(returns, spark):
         assert "WindowGroupLimit" in plan
         limit_at = plan.rindex("WindowGroupLimit")
         assert "Exchange" in plan[:limit_at]
+
+
+def test_filter_panel_reads_the_fact_once(returns):
+    df = slicing.filter_panel(returns, category="Electronics")
+    plan = plan_of(df)
+    assert "product_returns" not in plan
+    assert plan.count("FileScan parquet") == 6

@@ -147,6 +147,11 @@ def returns_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_job.read_current(spark, folder)
 
 
+def feed_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution time observed in the feed against the stated days, per return."""
+    return feed.observed_resolution_times(read_feed(spark, data_dir))
+
+
 def feed_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late feed records arrive, per month of return date."""
     return feed.late_arrivals(read_feed(spark, data_dir))
@@ -422,6 +427,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.top_products_per_category(read_returns(spark, data_dir), read_products(spark, data_dir))
 
 
+def tier_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and rank of each return reason within each customer tier."""
+    return profiles.tier_reason_mix(read_returns(spark, data_dir))
+
+
 def reason_pareto_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto ranking of reasons within each category."""
     return profiles.reason_pareto_by_category(read_returns(spark, data_dir))

@@ -220,3 +220,42 @@ cur AS ({_ENRICH_SELECT_SQL}
 SELECT * FROM product_returns WHERE return_id NOT IN (SELECT return_id FROM latest)
 UNION ALL SELECT * FROM cur
 """
+
+
+def observed_resolution_times(feed: DataFrame) -> DataFrame:
+    """Resolution time as the feed observed it, against the stated resolution days.
+
+    One row per return_id: ``first_seen`` (UTC date of its first record),
+    ``first_closed`` (UTC date of its first record with a resolution type,
+    null while open), ``observed_days`` between them, ``stated_days`` (the
+    resolution_days of its current record) and ``gap_days`` = observed minus
+    stated. One partial-aggregated pass per return.
+    """
+    closed_at = F.when(F.col("resolution_type").isNotNull(), F.col("received_at"))
+    per_return = feed.groupBy("return_id").agg(
+        F.min("received_at").alias("_first"),
+        F.min(closed_at).alias("_closed"),
+        F.max(F.struct(*[F.col(c) for c in STATE_ORDER_FIELDS])).alias("_current"),
+    )
+    observed = F.datediff(utc_date("_closed"), utc_date("_first"))
+    return per_return.select(
+        "return_id",
+        utc_date("_first").alias("first_seen"),
+        utc_date("_closed").alias("first_closed"),
+        observed.alias("observed_days"),
+        F.col("_current.resolution_days").alias("stated_days"),
+        (observed - F.col("_current.resolution_days")).alias("gap_days"),
+    ).orderBy("return_id")
+
+
+OBSERVED_RESOLUTION_TIMES_SQL = f"""
+WITH cur AS ({FEED_LATEST_STATE_SQL}),
+t AS (
+  SELECT return_id, CAST(timezone('UTC', MIN(received_at)) AS DATE) AS first_seen,
+         CAST(timezone('UTC', MIN(received_at) FILTER (WHERE resolution_type IS NOT NULL)) AS DATE) AS first_closed
+  FROM return_feed GROUP BY return_id)
+SELECT t.return_id, t.first_seen, t.first_closed, CAST(t.first_closed - t.first_seen AS INTEGER) AS observed_days,
+       cur.resolution_days AS stated_days,
+       CAST(t.first_closed - t.first_seen AS INTEGER) - cur.resolution_days AS gap_days
+FROM t JOIN cur ON t.return_id = cur.return_id ORDER BY t.return_id
+"""

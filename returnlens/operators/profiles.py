@@ -184,3 +184,36 @@ SELECT category, return_reason, COUNT(*) AS return_count, {m.SQL_TOTAL_COST} AS
 FROM product_returns GROUP BY category, return_reason
 ORDER BY category NULLS FIRST, return_count DESC, return_reason NULLS FIRST
 """
+
+
+def tier_reason_mix(returns: DataFrame) -> DataFrame:
+    """Share of each return reason within each customer tier, to compare why tiers return.
+
+    One row per stored (customer_tier, return_reason): ``returns``, the
+    reason's share of the tier's rows (2 decimals) and its rank within the
+    tier (most frequent first, ties by reason, nulls first).
+    """
+    by_tier = Window.partitionBy("customer_tier")
+    rank_order = by_tier.orderBy(F.desc(m.N), F.asc_nulls_first("return_reason"))
+    return (
+        returns.groupBy("customer_tier", "return_reason")
+        .agg(F.count(F.lit(1)).alias(m.N))
+        .select(
+            "customer_tier",
+            "return_reason",
+            m.rows().alias("returns"),
+            m.pct(m.N, F.sum(m.N).over(by_tier)).alias("pct_of_tier"),
+            F.row_number().over(rank_order).alias("rank_in_tier"),
+        )
+        .orderBy(F.asc_nulls_first("customer_tier"), "rank_in_tier")
+    )
+
+
+TIER_REASON_MIX_SQL = f"""
+SELECT customer_tier, return_reason, COUNT(*) AS returns,
+       {m.sql_pct('COUNT(*)', 'SUM(COUNT(*)) OVER (PARTITION BY customer_tier)')} AS pct_of_tier,
+       CAST(row_number() OVER (PARTITION BY customer_tier ORDER BY COUNT(*) DESC, return_reason NULLS FIRST)
+            AS INTEGER) AS rank_in_tier
+FROM product_returns GROUP BY customer_tier, return_reason
+ORDER BY customer_tier NULLS FIRST, rank_in_tier
+"""

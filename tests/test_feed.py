@@ -72,3 +72,9 @@ def test_cost_estimate(spark, dataset):
     folder, con = dataset
     df = prepare.estimate_return_cost(read_returns(spark, folder), read_category_profile(spark, folder))
     assert_same(df, con, prepare.RETURN_COST_ESTIMATE_SQL, ordered=False)
+
+
+def test_observed_resolution_times(spark, dataset):
+    folder, con = dataset
+    df = feed.observed_resolution_times(read_feed(spark, folder))
+    assert_same(df, con, feed.OBSERVED_RESOLUTION_TIMES_SQL)

@@ -46,3 +46,8 @@ def test_pareto_by_category_ends_at_100(spark, dataset):
     df = profiles.reason_pareto_by_category(read_returns(spark, folder))
     last = df.groupBy("category").agg({"cumulative_pct": "max"}).collect()
     assert all(r[1] == 100.0 for r in last)
+
+
+def test_tier_reason_mix(spark, dataset):
+    folder, con = dataset
+    assert_same(profiles.tier_reason_mix(read_returns(spark, folder)), con, profiles.TIER_REASON_MIX_SQL)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from returnlens.functions import measures as m
 from returnlens.functions.labels import tier_rank
 from returnlens.functions.rounding import ratio, ratio_sql
-from returnlens.operators.reports import distinct_count, sla_case_sql, sla_order_sql, sla_bucket_counts
+from returnlens.operators.reports import distinct_counts, sla_case_sql, sla_order_sql, sla_bucket_counts
 from returnlens.schema import TIER_ORDER
 
 
@@ -22,9 +22,7 @@ def return_rate(returns: DataFrame) -> DataFrame:
 
     The rate is null when there are no orders; repeated rows change nothing.
     """
-    ids = distinct_count(returns, "return_id", "total_returns")
-    orders = distinct_count(returns, "order_id", "total_orders")
-    return ids.crossJoin(orders).select(
+    return distinct_counts(returns, {"return_id": "total_returns", "order_id": "total_orders"}).select(
         "total_returns", "total_orders", m.pct("total_returns", "total_orders").alias("return_rate_pct")
     )
 

@@ -4,13 +4,11 @@ Customers are linked when an order has rows of both; groups are the connected
 components. Only orders with two or more distinct customers can link anyone,
 so the graph is first reduced to those orders, and each such order becomes a
 star: every customer of the order is joined to the order's smallest customer.
-Components are then found by min-label propagation with pointer jumping
-(each customer also takes the label of its label), which needs a number of
-rounds that grows with the logarithm of the longest chain, not its length.
-Each round's labels are written as a Parquet table in a fresh folder under the
-session's checkpoint folder and read back, which cuts the lineage (one
-computation per round) and lets a lost executor recompute only the current
-round.
+Components are then found by contracting edges: each round joins the
+neighbours of every customer to the smallest of them, which halves long chains
+instead of walking along them. Each round's edges are written as a Parquet table
+in a fresh folder under the session's checkpoint folder and read back, which
+cuts the lineage, so a lost executor costs only the current round.
 """
 
 from __future__ import annotations
@@ -20,14 +18,9 @@ from pyspark.sql import functions as F
 
 from returnlens.plans.workspace import materialise, run_folder
 
-MAX_ROUNDS = 60
-# Pointer jumps per round: each follows a label to the label it points to.
-JUMPS_PER_ROUND = 2
-
 
 def shared_order_edges(returns: DataFrame) -> DataFrame:
-    """Undirected customer links ``src, dst``: each customer of a shared order to the
-    order's smallest customer, in both directions."""
+    """Customer links ``src, dst``: each customer of a shared order to the order's smallest customer."""
     pairs = returns.select("order_id", "customer_id").where(
         F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
     ).distinct()
@@ -38,61 +31,58 @@ def shared_order_edges(returns: DataFrame) -> DataFrame:
         .select("order_id", "hub")
     )
     star = pairs.join(hubs, "order_id").where(F.col("customer_id") != F.col("hub"))
-    return (
-        star.select(F.col("customer_id").alias("src"), F.col("hub").alias("dst"))
-        .unionByName(star.select(F.col("hub").alias("src"), F.col("customer_id").alias("dst")))
-        .distinct()
-    )
+    return star.select(F.col("customer_id").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: the smallest label among a customer and its neighbours, then
-    the stored label of that label (pointer jumping). Labels only decrease and
-    always name a customer of the same group, so looking the parent up in the
-    previous round's labels is as valid as in the new ones."""
-    neighbour_min = (
-        edges.join(labels.withColumnRenamed("customer_id", "dst"), "dst")
-        .groupBy(F.col("src").alias("customer_id"))
-        .agg(F.min("label").alias("_nbr"))
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round over edges ``src > dst``: every node's larger, then its smaller
+    neighbours are joined to the smallest of them instead of to the node."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    hub = both.groupBy("src").agg(F.min("dst").alias("_hub")).select("src", F.least("src", "_hub").alias("_hub"))
+    larger = both.where(F.col("dst") > F.col("src")).join(hub, "src").select(
+        F.col("dst").alias("src"), F.col("_hub").alias("dst")
+    ).distinct()
+    low = larger.groupBy("src").agg(F.min("dst").alias("_hub"))
+    smaller = larger.join(low, "src").where(F.col("dst") != F.col("_hub")).select(
+        F.col("dst").alias("src"), F.col("_hub").alias("dst")
     )
-    stepped = labels.join(neighbour_min, "customer_id", "left").select(
-        "customer_id", F.least("label", F.coalesce("_nbr", "label")).alias("label"), F.col("label").alias("_old")
+    return smaller.unionByName(low.select("src", F.col("_hub").alias("dst"))).distinct()
+
+
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
+    """``node, component`` for every node that an edge ``src, dst`` links to another.
+
+    ``component`` is the smallest node of the component. Rounds of edge
+    contraction turn each component into a star around its smallest node; they
+    end when a round changes nothing, and their number grows with the logarithm
+    of the longest chain. Each round is written below ``folder``, on storage
+    that all executors share. Null ends and loops are ignored, repeated edges
+    count once, and no edges give no rows.
+    """
+    current = materialise(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
+        f"{folder}/edges-0",
     )
-    parents = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("_parent"))
-    for _ in range(JUMPS_PER_ROUND):
-        stepped = stepped.join(parents, "label", "left").select(
-            "customer_id", F.least("label", F.coalesce("_parent", "label")).alias("label"), "_old"
-        )
-    return stepped
+    state, round_no = None, 0
+    while True:
+        new_state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if new_state == state or new_state[0] == 0:
+            return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+                current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+            )
+        state, round_no = new_state, round_no + 1
+        current = materialise(_contract(current), f"{folder}/edges-{round_no}")
 
 
-def shared_order_customer_groups(returns: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def shared_order_customer_groups(returns: DataFrame) -> DataFrame:
     """One row per customer in a group of two or more: ``customer_id, group_id, group_size``.
 
-    ``group_id`` is the smallest customer_id of the group. Rounds stop when no
-    label changes; labels only decrease and always name a customer of the
-    same group, so the result is the group's smallest customer.
+    ``group_id`` is the smallest customer_id of the group.
     """
     folder = run_folder(returns.sparkSession, "customer-groups")
-    edges = materialise(shared_order_edges(returns), f"{folder}/edges")
-    labels = materialise(
-        edges.groupBy(F.col("src").alias("customer_id"))
-        .agg(F.min("dst").alias("_nbr"))
-        .select("customer_id", F.least("customer_id", "_nbr").alias("label"), F.lit(True).alias("_changed")),
-        f"{folder}/labels-0",
-    )
-    for round_no in range(1, max_rounds + 1):
-        updated = _propagate(edges, labels.drop("_changed"))
-        labels = materialise(updated.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"),
-                             f"{folder}/labels-{round_no}")
-        if labels.where("_changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"customer groups did not converge in {max_rounds} rounds")
-    labels = labels.drop("_changed")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .select("customer_id", F.col("label").alias("group_id"), "group_size")
-        .orderBy("group_id", "customer_id")
+    groups = connected_components(shared_order_edges(returns), folder)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size"
     )

@@ -11,6 +11,8 @@ folder, which must be shared storage on a cluster.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +28,14 @@ from returnlens.operators import (
     recommend,
     reports,
     risk_model,
+    sales,
     slicing,
     statistics,
     trends,
 )
 from returnlens.plans import merge_job
-from returnlens.plans.report_job import run_report_job
-from returnlens.plans.workspace import run_folder
+from returnlens.plans.report_job import run_report_job, run_report_job_from_csv
+from returnlens.plans.workspace import materialise, run_folder
 from returnlens.sources import csv_files, report_files, store
 from returnlens.sources.sql import CATEGORY_CATALOG_SQL, run_sql
 from returnlens.sources.tables import (
@@ -76,6 +79,13 @@ def returns_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return back["product_returns"]
 
 
+def returns_report_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three tables as CSV and run the reporting job from those files."""
+    folder = run_folder(spark, "csv-report")
+    csv_files.write_tables_csv(read_base_tables(spark, data_dir), f"{folder}/csv")
+    return run_report_job_from_csv(spark, f"{folder}/csv", f"{folder}/out")
+
+
 def report_files_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine report CSV folders; return rows written per report."""
     returns = read_returns(spark, data_dir)
@@ -169,7 +179,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_job.adopt_table(spark, store_dir, table_path(data_dir, "product_returns"))
     merge_job.ingest_feed(spark, store_dir, quarantine_dir, read_feed(spark, data_dir),
                           read_products(spark, data_dir), read_customers(spark, data_dir))
-    return spark.read.parquet(quarantine_dir)
+    return feed.broken_feed_rules(spark.read.parquet(quarantine_dir))
 
 
 def returns_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +187,8 @@ def returns_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "returns-quarantine")
     bad = quality.quarantine_returns(read_returns(spark, data_dir), read_products(spark, data_dir),
                                      read_customers(spark, data_dir))
-    bad.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    bad.write.parquet(folder)
+    return quality.broken_return_rules(spark.read.parquet(folder))
 
 
 def returns_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,39 +198,39 @@ def returns_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- streaming
 
-# The feed's file name inside a data folder; streams watch the folder for it.
-FEED_FILE = "return_feed.parquet"
+
+def _feed_path(data_dir: str) -> str:
+    """The feed table as a glob, which a stream can read as one file or as a folder of part files."""
+    return table_path(data_dir, "return_feed")[:-1] + "[t]"
 
 
 
 def feed_stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return KPIs over current return states."""
     work = run_folder(spark, "stream-kpis")
-    feed_stream.stream_kpis(spark, data_dir, work, file_pattern=FEED_FILE)
+    feed_stream.stream_kpis(spark, _feed_path(data_dir), work)
     return feed_stream.final_kpis(spark, work)
 
 
 def feed_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return record counts per arrival day."""
     work = run_folder(spark, "stream-arrivals")
-    feed_stream.stream_daily_arrivals(spark, data_dir, work, file_pattern=FEED_FILE)
+    feed_stream.stream_daily_arrivals(spark, _feed_path(data_dir), work)
     return feed_stream.final_daily_arrivals(spark, work)
 
 
 def feed_return_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return products with unusual shares of a day's records."""
     work = run_folder(spark, "stream-spikes")
-    feed_stream.stream_return_spikes(spark, data_dir, work, file_pattern=FEED_FILE)
+    feed_stream.stream_return_spikes(spark, _feed_path(data_dir), work)
     return feed_stream.final_return_spikes(spark, work)
 
 
 def feed_category_cost_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed with the catalog and return current cost per category."""
     work = run_folder(spark, "stream-category-cost")
-    feed_stream.stream_category_cost(
-        spark, data_dir, read_products(spark, data_dir), work, file_pattern=FEED_FILE
-    )
-    return feed_stream.final_category_cost(spark, work)
+    feed_stream.stream_category_cost(spark, _feed_path(data_dir), work)
+    return feed_stream.final_category_cost(spark, work, read_products(spark, data_dir))
 
 
 # -------------------------------------------------------- reports and KPIs
@@ -516,3 +526,18 @@ def approx_cost_quantiles_by_category(spark: SparkSession, data_dir: str) -> Dat
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products above 1% of returns, from bounded summaries."""
     return approx.heavy_hitter_products(read_returns(spark, data_dir))
+
+
+# ------------------------------------------------- sales and stored lookups
+
+
+def true_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns per order placed, by order month."""
+    return sales.true_return_rate(spark.read.parquet(table_path(data_dir, "sales_lines")), read_returns(spark, data_dir))
+
+
+def slice_cube_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the slice cube and answer 36 combinations of dashboard filters from it."""
+    cube = materialise(slicing.slice_cube(read_returns(spark, data_dir)), run_folder(spark, "slice-cube"))
+    choices = product((None, "Electronics", "Apparel"), (None, "South", "Nowhere"), (None, 2025), (None, "Changed Mind"))
+    return slicing.lookup_slices(cube, list(choices))

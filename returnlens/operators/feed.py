@@ -15,6 +15,7 @@ from returnlens.functions.dates import due_date, utc_date
 from returnlens.functions.rounding import ratio, ratio_sql
 from returnlens.operators.prepare import enrich_returns
 from returnlens.plans.joins import flag_unmatched
+from returnlens.plans.workspace import materialise, run_folder
 from returnlens.schema import CSAT_RANGE, FEED_COLUMNS, RESOLUTION_TYPES, RETURN_REASONS, RETURNS_COLUMNS
 
 LATE_AFTER_DAYS = 30
@@ -75,7 +76,7 @@ def merge_feed(returns: DataFrame, feed: DataFrame, products: DataFrame, custome
     included. Applying the same feed twice gives the same table.
     """
     current = enrich_returns(latest_state(feed).drop("received_at"), products, customers, keep_unmatched=True)
-    kept = returns.join(current.select("return_id"), "return_id", "left_anti")
+    kept = returns.join(feed.select("return_id").distinct(), "return_id", "left_anti")
     return kept.select(*RETURNS_COLUMNS).unionByName(current.select(*RETURNS_COLUMNS))
 
 
@@ -110,7 +111,6 @@ def open_backlog(feed: DataFrame) -> DataFrame:
         .crossJoin(as_of)
         .select("return_id", "customer_id", "product_id", "return_date",
                 F.datediff("_as_of", "return_date").alias("open_days"))
-        .orderBy("return_id")
     )
 
 
@@ -149,13 +149,23 @@ def feed_quarantine(feed: DataFrame, products: DataFrame, customers: DataFrame)
 
 
 def split_feed(feed: DataFrame, products: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean records, quarantined rule rows): only records breaking no rule go on to the merge."""
-    flagged = flag_feed(feed, products, customers)
+    """(clean records, held records): only records breaking no rule go on to the merge.
+
+    Held records keep all their columns and the array ``rules`` of the rules they
+    break, so they can be mended and merged later. The flagged feed is stored
+    once below the session's checkpoint folder and both parts read it there.
+    """
+    flagged = materialise(flag_feed(feed, products, customers), run_folder(feed.sparkSession, "flagged-feed"))
     clean = flagged.where(F.size("_failed") == 0).select(*FEED_COLUMNS)
-    held = flagged.select("return_id", "received_at", F.explode("_failed").alias("rule"))
+    held = flagged.where(F.size("_failed") > 0).select(*FEED_COLUMNS, F.col("_failed").alias("rules"))
     return clean, held
 
 
+def broken_feed_rules(held: DataFrame) -> DataFrame:
+    """One row per held record and rule it breaks: ``return_id, received_at, rule``."""
+    return held.select("return_id", "received_at", F.explode("rules").alias("rule"))
+
+
 _DUE_SQL = "(return_date + CAST(coalesce(resolution_days, 0) AS INTEGER))"
 _ARRIVAL_DAY_SQL = "CAST(timezone('UTC', received_at) AS DATE)"
 
@@ -245,7 +255,7 @@ def observed_resolution_times(feed: DataFrame) -> DataFrame:
         observed.alias("observed_days"),
         F.col("_current.resolution_days").alias("stated_days"),
         (observed - F.col("_current.resolution_days")).alias("gap_days"),
-    ).orderBy("return_id")
+    )
 
 
 OBSERVED_RESOLUTION_TIMES_SQL = f"""

@@ -55,7 +55,7 @@ def estimate_return_cost(
     row's category; an unknown category or a null price gives a null estimate.
     The profile has one row per category, so the planner broadcasts it.
     """
-    factor = "decimal(10,4)"
+    factor = "decimal(9,6)"
     mult = profile.select("category", F.col("cost_multiplier").cast(factor).alias("_mult"))
     raw = (
         F.col("product_price")

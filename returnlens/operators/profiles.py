@@ -53,7 +53,6 @@ def customer_return_profile(customers: DataFrame, returns: DataFrame) -> DataFra
             "first_return",
             "last_return",
         )
-        .orderBy("customer_id")
     )
 
 
@@ -95,7 +94,6 @@ def product_return_profile(products: DataFrame, returns: DataFrame) -> DataFrame
             m.avg_days().alias("avg_resolution_days"),
             "top_reason",
         )
-        .orderBy("product_id")
     )
 
 

@@ -98,8 +98,14 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy(order, "rule", "column_name")
 
 
+def broken_return_rules(held: DataFrame) -> DataFrame:
+    """One line per held row and broken rule: ``return_id, rule, column_name``."""
+    return held.select("return_id", F.explode("broken").alias("_b")).select("return_id", "_b.rule", "_b.column_name")
+
+
 def quarantine_returns(returns: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """One line per stored return row and broken rule: ``return_id, rule, column_name``.
+    """The stored return rows that break a rule, with all columns and the array ``broken``
+    of ``(rule, column_name)``.
 
     Rules: not_null (each null column), duplicate_key (return_id occurs on more
     than one row; every such row is listed), foreign_key (customer_id or
@@ -123,7 +129,7 @@ def quarantine_returns(returns: DataFrame, products: DataFrame, customers: DataF
         ),
         lambda x: x.isNotNull(),
     )
-    return flagged.select("return_id", F.explode(broken).alias("_b")).select("return_id", "_b.rule", "_b.column_name")
+    return flagged.select(*RETURNS_COLUMNS, broken.alias("broken")).where(F.size("broken") > 0)
 
 
 def dedup_returns(returns: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ def distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One row with the number of distinct non-null values of each column, named by ``columns``.
 
     One scan of the (pruned) columns; Spark deduplicates each column map-side
-    before a single shuffle, which measured about 10% faster on 20M rows than
-    one pass per column with the same shuffle volume.
+    before a single shuffle.
     """
     return df.agg(*[F.countDistinct(c).alias(alias) for c, alias in columns.items()])
 

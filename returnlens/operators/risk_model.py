@@ -63,7 +63,7 @@ def score_csat_risk(model: PipelineModel, returns: DataFrame) -> DataFrame:
 
 
 def csat_risk_model(returns: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Fit on a random training split and report held-out quality, as one row.
+    """Fit on a hashed training split and report held-out quality, as one row.
 
     Columns: train_rows, test_rows, low_csat_rate (share of low scores in the
     test rows), auc (area under the ROC curve), accuracy at a 0.5 threshold,
@@ -80,7 +80,9 @@ def csat_risk_model(returns: DataFrame, test_fraction: float = 0.2, seed: int =
         data = data.repartition(cores)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+        # Split by return, so that repeats of one return never stand on both sides.
+        held_out = F.pmod(F.xxhash64("return_id", F.lit(seed)), F.lit(1000)) < round(test_fraction * 1000)
+        train, test = data.where(~held_out), data.where(held_out)
         model = build_pipeline().fit(train)
         scored = model.transform(test)
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)

@@ -7,7 +7,7 @@ Matching is exact, so a null value never matches a set filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnlens.functions import measures as m
@@ -43,6 +43,17 @@ def slice_returns(
 SLICE_RETURNS_SQL = "SELECT * FROM product_returns WHERE category = 'Electronics' AND year = 2025"
 
 
+def _cards() -> list[Column]:
+    """The five KPI cards from the report measures."""
+    return [
+        m.rows().alias("total_returns"),
+        F.coalesce(m.total_cost_whole(), F.lit(0).cast("long")).alias("total_cost"),
+        F.when(F.col(m.N) == 0, F.lit(0.0)).otherwise(m.avg_cost()).alias("avg_cost"),
+        m.avg_days().alias("avg_resolution_days"),
+        m.avg_csat().alias("avg_csat"),
+    ]
+
+
 def kpi_cards(
     returns: DataFrame,
     category: str | None = None,
@@ -52,14 +63,7 @@ def kpi_cards(
 ) -> DataFrame:
     """The five KPI cards of one slice; an empty slice gives 0, 0, 0, null, null."""
     sliced = slice_returns(returns, category, region, year, reason)
-    empty = F.col(m.N) == 0
-    return sliced.agg(*m.accumulators()).select(
-        m.rows().alias("total_returns"),
-        F.coalesce(m.total_cost_whole(), F.lit(0).cast("long")).alias("total_cost"),
-        F.when(empty, F.lit(0.0)).otherwise(m.avg_cost()).alias("avg_cost"),
-        m.avg_days().alias("avg_resolution_days"),
-        m.avg_csat().alias("avg_csat"),
-    )
+    return sliced.agg(*m.accumulators()).select(*_cards())
 
 
 KPI_CARDS_SQL = f"""
@@ -247,3 +251,23 @@ SELECT dimension, value FROM (
   UNION ALL SELECT DISTINCT 'reason', return_reason, 4 FROM product_returns WHERE return_reason IS NOT NULL)
 ORDER BY o, value
 """
+
+
+def lookup_slices(cube: DataFrame, slices: list[tuple[str | None, str | None, int | None, str | None]]) -> DataFrame:
+    """The KPI cards of many slices ``(category, region, year, reason)`` from a stored :func:`slice_cube`.
+
+    None leaves a filter unset. Each different slice gives one row, with 0, 0, 0,
+    null, null if it holds no returns; the returns themselves are not read.
+    """
+    wanted = cube.sparkSession.createDataFrame(
+        [(*s, sum(bit for value, bit in zip(s, (8, 4, 2, 1)) if value is None)) for s in dict.fromkeys(slices)],
+        "category string, region string, year smallint, reason string, level int")
+    keys = (("category", "category"), ("region", "region"), ("year", "year"), ("return_reason", "reason"))
+    same = cube["grouping_id"] == wanted["level"]
+    for stored, asked in keys:
+        same &= cube[stored].eqNullSafe(wanted[asked])
+    found = wanted.join(cube, same, "left").select(
+        *(wanted[asked] for _, asked in keys), F.coalesce("returns", F.lit(0).cast("long")).alias(m.N),
+        (F.col("cost_sum") * 100).cast("long").alias(m.COST_CENTS), F.col("cost_n").alias(m.COST_N),
+        F.col("days_sum").alias(m.DAYS_SUM), F.col("days_n").alias(m.DAYS_N), F.col("csat_sum").alias(m.CSAT_SUM), F.col("csat_n").alias(m.CSAT_N))
+    return found.select(*(asked for _, asked in keys), *_cards())

@@ -124,12 +124,12 @@ def return_cost_model(returns: DataFrame, profile: DataFrame, rate: float = 0.12
     category, for comparison.
     """
     used = returns.where(F.col("return_cost").isNotNull() & F.col("product_price").isNotNull())
-    cost_c = m.cents("return_cost")
-    price_c = m.cents("product_price")
+    cost_c = m.cents("return_cost").cast("decimal(19,0)")
+    price_c = m.cents("product_price").cast("decimal(19,0)")
     fitted = used.groupBy("category").agg(
         F.count(F.lit(1)).alias("rows_used"),
-        F.sum((cost_c * price_c).cast("decimal(38,0)")).alias("_cp"),
-        F.sum((price_c * price_c).cast("decimal(38,0)")).alias("_pp"),
+        F.sum(cost_c * price_c).alias("_cp"),
+        F.sum(price_c * price_c).alias("_pp"),
     )
     planned = profile.select("category", (F.col("cost_multiplier") * F.lit(rate)).alias("planned"))
     return (

@@ -66,8 +66,7 @@ def adopt_table(spark: SparkSession, store_dir: str, path: str) -> int:
     never write to an adopted path, they write new versions in the store.
     """
     version = current_version(spark, store_dir) + 1
-    if not read_stored_returns(spark, path).inputFiles():
-        raise FileNotFoundError(f"no returns table at {path}")
+    read_stored_returns(spark, path)  # raises if there is no table
     _commit(spark, store_dir, version, path)
     return version
 
@@ -94,8 +93,8 @@ def ingest_feed(
     products: DataFrame,
     customers: DataFrame,
 ) -> int:
-    """Validate the feed, write failing records with their rules to the
-    quarantine table, and merge only the clean records into the store."""
+    """Validate the feed, write failing records with all their columns and broken
+    rules to the quarantine table, and merge only the clean records into the store."""
     clean, held = split_feed(feed, products, customers)
     held.write.mode("overwrite").parquet(quarantine_dir)
     return apply_feed(spark, store_dir, clean, products, customers)

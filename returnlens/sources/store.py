@@ -7,10 +7,7 @@ so Parquet row-group statistics skip most groups for finer filters.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from returnlens.schema import RETURNS_COLUMNS, SCHEMAS
 
@@ -18,30 +15,17 @@ from returnlens.schema import RETURNS_COLUMNS, SCHEMAS
 DEFAULT_ROWS_PER_FILE = 4_000_000
 
 
-def _month_key() -> F.Column:
-    return F.concat_ws("|", F.col("year").cast("string"), F.col("month"))
-
-
 def write_returns_partitioned(returns: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
     """Replace the stored fact table at ``path``, partitioned by year and month.
 
-    A first, cheap pass counts rows per month (two columns, one row per month
-    back to the driver). Each month is then spread over ceil(rows /
-    ``rows_per_file``) writers by a hash of the return id, so files stay near
-    the target size and no task writes a whole month however large it is.
+    Rows are gathered by month with a rebalance, which splits large months and
+    joins small ones by their measured size, so the input is computed once and
+    no task writes a whole month however large it is.
     """
-    rows = returns.select(*RETURNS_COLUMNS)
-    per_month = rows.groupBy(_month_key().alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()
-    writers = {r["k"]: max(1, math.ceil(r["n"] / rows_per_file)) for r in per_month}
-    if not writers:
-        rows.write.mode("overwrite").partitionBy("year", "month").parquet(path)
-        return
-    fan_out = F.create_map(*[F.lit(x) for kv in writers.items() for x in kv])[_month_key()]
-    bucket = F.pmod(F.xxhash64("return_id"), F.coalesce(fan_out, F.lit(1)))
     (
-        rows.repartition(sum(writers.values()), "year", "month", bucket)
+        returns.select(*RETURNS_COLUMNS).hint("rebalance", "year", "month")
         .sortWithinPartitions("year", "month", "return_date", "category")
-        .write.mode("overwrite")
+        .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
         .partitionBy("year", "month")
         .parquet(path)
     )

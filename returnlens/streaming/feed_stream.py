@@ -18,6 +18,8 @@ aggregates, so the result does not depend on arrival order or batch size.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,53 +27,33 @@ from returnlens.functions import measures as m
 from returnlens.functions.dates import due_date, utc_date
 from returnlens.functions.rounding import ratio, ratio_sql
 from returnlens.operators.feed import FEED_LATEST_STATE_SQL, LATE_AFTER_DAYS, STATE_ORDER_FIELDS
-from returnlens.plans.joins import broadcast_if_small
 from returnlens.schema import FEED_SCHEMA
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, files_per_trigger: int | None = None, file_pattern: str | None = None
-) -> DataFrame:
-    """The return feed as a streaming DataFrame over the Parquet files arriving in ``folder``.
+def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The return feed as a streaming DataFrame over the Parquet files arriving in ``path``.
 
-    ``file_pattern`` (a glob on file names) picks the feed's files when the
-    folder also holds other tables; ``files_per_trigger`` bounds the files
-    read per micro-batch.
+    ``path`` is a folder or a glob that matches folders or files;
+    ``files_per_trigger`` bounds the files read per micro-batch.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def current_state_updates(feed_stream: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Per micro-batch, the current state of every return the batch touched.
-
-    With ``catalog`` each state carries the catalog category of its product
-    (null for unknown products), joined as a stream-static join; adaptive
-    execution does not re-plan micro-batches, so the catalog is broadcast
-    when its checked size allows, which keeps a hot product from skewing the
-    join.
-    """
-    if catalog is not None:
-        categories = broadcast_if_small(catalog.select("product_id", "category"))
-        records = feed_stream.join(categories, "product_id", "left")
-    else:
-        records = feed_stream.withColumn("category", F.lit(None).cast("string"))
-    state = F.max(F.struct(*STATE_ORDER_FIELDS, "category")).alias("_state")
-    return records.groupBy("return_id").agg(state).select("return_id", "_state.*")
+def current_state_updates(feed_stream: DataFrame) -> DataFrame:
+    """Per micro-batch, the current state of every return the batch touched."""
+    state = F.max(F.struct(*STATE_ORDER_FIELDS)).alias("_state")
+    return feed_stream.groupBy("return_id").agg(state).select("return_id", "_state.*")
 
 
 def _current_states(spark: SparkSession, work_dir: str) -> DataFrame:
     """The most current state of every return among all written batch outputs."""
     schema = "return_id string, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields if f.name in STATE_ORDER_FIELDS
-    ) + ", category string"
-    updates = _partials(spark, work_dir, schema)
-    state = F.max(F.struct(*STATE_ORDER_FIELDS, "category")).alias("_state")
-    return updates.groupBy("return_id").agg(state).select("return_id", "_state.*")
+    )
+    return current_state_updates(_partials(spark, work_dir, schema))
 
 
 def _batch_writer(folder: str, to_partial):
@@ -113,10 +95,9 @@ def _partials(spark: SparkSession, work_dir: str, schema: str) -> DataFrame:
 
 def stream_kpis(
     spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> None:
     """Run the current-state stream over the feed files in ``feed_dir`` until caught up."""
-    updates = current_state_updates(read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern))
+    updates = current_state_updates(read_feed_stream(spark, feed_dir, files_per_trigger))
     run_available(updates, work_dir, lambda b: b, "feed_stream_kpis", "update")
 
 
@@ -138,24 +119,25 @@ def final_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
 # ------------------------------------------------------- cost per category
 
 def stream_category_cost(
-    spark: SparkSession, feed_dir: str, catalog: DataFrame, work_dir: str, files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
+    spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None,
 ) -> None:
-    """Run the current-state stream with catalog categories (static catalog)."""
-    stream = read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern)
-    run_available(current_state_updates(stream, catalog), work_dir, lambda b: b, "feed_category_cost_stream", "update")
+    """Run the current-state stream that :func:`final_category_cost` sums up."""
+    stream = read_feed_stream(spark, feed_dir, files_per_trigger)
+    run_available(current_state_updates(stream), work_dir, lambda b: b, "feed_category_cost_stream", "update")
+
 
+def final_category_cost(spark: SparkSession, work_dir: str, catalog: DataFrame) -> DataFrame:
+    """Current returns, closed returns and cost per catalog category (null: unknown product).
 
-def final_category_cost(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Current returns, closed returns and cost per catalog category (null: unknown product)."""
+    States are summed per product before the catalog is joined, so a product with
+    a large share of the feed is one row in the join.
+    """
+    per_product = _current_states(spark, work_dir).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("returns"), F.count("resolution_type").alias("closed_returns"), F.sum(m.cents()).alias("_cents"))
     return (
-        _current_states(spark, work_dir)
+        per_product.join(catalog.select("product_id", "category"), "product_id", "left")
         .groupBy("category")
-        .agg(
-            F.count(F.lit(1)).alias("returns"),
-            F.count("resolution_type").alias("closed_returns"),
-            F.sum(m.cents()).alias("_cents"),
-        )
+        .agg(F.sum("returns").alias("returns"), F.sum("closed_returns").alias("closed_returns"), F.sum("_cents").alias("_cents"))
         .select("category", "returns", "closed_returns",
                 (F.coalesce("_cents", F.lit(0)).cast("double") / 100).alias("total_cost"))
         .orderBy(F.asc_nulls_first("category"))
@@ -173,10 +155,9 @@ def _arrival_partial(batch: DataFrame) -> DataFrame:
 
 def stream_daily_arrivals(
     spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> None:
     """Run the per-arrival-day count stream; no record is dropped for lateness."""
-    stream = read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern)
+    stream = read_feed_stream(spark, feed_dir, files_per_trigger)
     run_available(stream, work_dir, _arrival_partial, "feed_daily_arrivals")
 
 
@@ -239,26 +220,30 @@ def _spike_writer(spark: SparkSession, work_dir: str, lateness_days: int):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = _spike_partial(batch)
-        partial.write.mode("overwrite").partitionBy("arrival_month").parquet(f"{work_dir}/partials/batch={batch_id}")
-        counts = spark.read.parquet(f"{work_dir}/partials").where(F.col("batch") <= batch_id)
-        last_day = utc_date("last_received_at")
-        edges = counts.agg(
-            F.max(last_day).alias("edge"), F.max(F.when(F.col("batch") < batch_id, last_day)).alias("prev")
-        ).collect()[0]
-        if edges["edge"] is None:
+        own = f"{work_dir}/partials/batch={batch_id}"
+        _spike_partial(batch).write.mode("overwrite").partitionBy("arrival_month").parquet(own)
+        counts = spark.read.parquet(f"{work_dir}/partials")
+        days = counts.where(F.col("batch") == batch_id).agg(
+            F.max(utc_date("last_received_at")).alias("edge"), F.collect_set(F.trunc("arrival_date", "month")).alias("months")).first()
+        if days["edge"] is None:
             return
-        age = F.datediff(F.lit(edges["edge"]), F.col("arrival_date"))
-        prev_age = F.datediff(F.lit(edges["prev"]), F.col("arrival_date")) if edges["prev"] else F.lit(-1)
-        complete = age > lateness_days
-        touched = F.col("batch") == batch_id
-        months = [r[0] for r in counts.where(complete & (touched | (prev_age <= lateness_days)))
-                  .select("arrival_month").distinct().collect()]
-        alerts = spikes_from(counts.where(F.col("arrival_month").isin(months) & complete))
+        # One row per batch keeps the latest arrival day, so earlier counts need not be read for it.
+        edges = _partials_with_batch(spark, f"{work_dir}/edges", "batch int, edge date")
+        before = edges.where(F.col("batch") < batch_id).agg(F.max("edge")).first()[0]
+        edge = max(days["edge"], before or days["edge"])
+        spark.createDataFrame([(edge,)], "edge date").write.mode("overwrite").parquet(f"{work_dir}/edges/batch={batch_id}")
+        months, late = {d.strftime("%Y-%m") for d in days["months"]}, dt.timedelta(days=lateness_days)
+        day = (before or min(days["months"])) - late
+        while day <= edge - late:
+            months.add(day.strftime("%Y-%m"))
+            day = (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+        months.add((edge - late).strftime("%Y-%m"))
+        complete = F.datediff(F.lit(edge), F.col("arrival_date")) > lateness_days
+        alerts = spikes_from(counts.where((F.col("batch") <= batch_id) & F.col("arrival_month").isin(sorted(months)) & complete))
         alerts.withColumn("arrival_month", F.date_format("arrival_date", "yyyy-MM")).write.mode("overwrite").parquet(
             f"{work_dir}/alerts/batch={batch_id}"
         )
-        spark.createDataFrame([(mo,) for mo in months], "arrival_month string").write.mode("overwrite").parquet(
+        spark.createDataFrame([(mo,) for mo in sorted(months)], "arrival_month string").write.mode("overwrite").parquet(
             f"{work_dir}/recomputed/batch={batch_id}"
         )
 
@@ -267,11 +252,10 @@ def _spike_writer(spark: SparkSession, work_dir: str, lateness_days: int):
 
 def stream_return_spikes(
     spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None, lateness_days: int = 1,
-    file_pattern: str | None = None,
 ) -> None:
     """Run the product-spike alert stream over the feed until caught up."""
     query = (
-        read_feed_stream(spark, feed_dir, files_per_trigger, file_pattern)
+        read_feed_stream(spark, feed_dir, files_per_trigger)
         .writeStream.queryName("feed_return_spikes")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(_spike_writer(spark, work_dir, lateness_days))

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("product_returns", "return_feed", "product_catalog", "customer_accounts", "category_profile")
+TABLES = ("product_returns", "sales_lines", "return_feed", "product_catalog", "customer_accounts", "category_profile")
 
 
 def data_dir(name: str) -> str:

@@ -48,7 +48,7 @@ def test_late_arrivals(spark, dataset):
 
 def test_open_backlog(spark, dataset):
     folder, con = dataset
-    assert_same(feed.open_backlog(read_feed(spark, folder)), con, feed.FEED_OPEN_BACKLOG_SQL)
+    assert_same(feed.open_backlog(read_feed(spark, folder)), con, feed.FEED_OPEN_BACKLOG_SQL, ordered=False)
 
 
 def test_feed_quarantine(spark, dataset):
@@ -65,7 +65,7 @@ def test_split_feed_passes_only_clean_records(spark, dataset):
     assert feed.feed_quarantine(clean, p, c).count() == 0
     failing = feed.flag_feed(f, p, c).where("size(_failed) > 0").count()
     assert clean.count() + failing == f.count()
-    assert held.count() == feed.feed_quarantine(f, p, c).count()
+    assert feed.broken_feed_rules(held).count() == feed.feed_quarantine(f, p, c).count()
 
 
 def test_cost_estimate(spark, dataset):
@@ -77,4 +77,4 @@ def test_cost_estimate(spark, dataset):
 def test_observed_resolution_times(spark, dataset):
     folder, con = dataset
     df = feed.observed_resolution_times(read_feed(spark, folder))
-    assert_same(df, con, feed.OBSERVED_RESOLUTION_TIMES_SQL)
+    assert_same(df, con, feed.OBSERVED_RESOLUTION_TIMES_SQL, ordered=False)

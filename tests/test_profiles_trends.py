@@ -26,13 +26,13 @@ def test_matches_sql(spark, dataset, fn, sql):
 def test_customer_profile(spark, dataset):
     folder, con = dataset
     df = profiles.customer_return_profile(read_customers(spark, folder), read_returns(spark, folder))
-    assert_same(df, con, profiles.CUSTOMER_RETURN_PROFILE_SQL)
+    assert_same(df, con, profiles.CUSTOMER_RETURN_PROFILE_SQL, ordered=False)
 
 
 def test_product_profile(spark, dataset):
     folder, con = dataset
     df = profiles.product_return_profile(read_products(spark, folder), read_returns(spark, folder))
-    assert_same(df, con, profiles.PRODUCT_RETURN_PROFILE_SQL)
+    assert_same(df, con, profiles.PRODUCT_RETURN_PROFILE_SQL, ordered=False)
 
 
 def test_top_products_per_category(spark, dataset):

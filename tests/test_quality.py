@@ -54,7 +54,7 @@ def test_quarantine_counts_match_audit(spark, dataset):
     folder, con = dataset
     q = quality.quarantine_returns(read_returns(spark, folder), read_products(spark, folder),
                                    read_customers(spark, folder))
-    got = Counter((r, c) for _, r, c in rows_of(q))
+    got = Counter((r, c) for _, r, c in rows_of(quality.broken_return_rules(q)))
     audit = _expected_audit(con)
     for (t, rule, col), v in audit.items():
         if t == "product_returns" and rule != "primary_key":

@@ -17,6 +17,11 @@ from returnlens.streaming import feed_stream as fs
 from tests.conftest import data_dir, rows_of
 
 
+def feed_glob(folder: str) -> str:
+    """The feed table as a glob, which matches a file as well as a folder."""
+    return os.path.join(folder, "return_feed.parque[t]")
+
+
 def _feed_pieces(spark, folder: str, pieces: int) -> list[str]:
     """The feed split by arrival time into ``pieces`` single-file Parquet pieces."""
     stage = tempfile.mkdtemp(prefix="feed-stage-")
@@ -44,7 +49,7 @@ def streamed(spark):
 
     def run_all():
         fs.stream_kpis(spark, src, works["kpi"], files_per_trigger=1)
-        fs.stream_category_cost(spark, src, catalog, works["cat"], files_per_trigger=1)
+        fs.stream_category_cost(spark, src, works["cat"], files_per_trigger=1)
         fs.stream_daily_arrivals(spark, src, works["day"], files_per_trigger=1)
         fs.stream_return_spikes(spark, src, works["spike"], files_per_trigger=1)
 
@@ -76,7 +81,7 @@ def test_category_cost_equals_batch(spark, streamed):
         catalog.select("product_id", "category"), "product_id", "left")
     exp = {r[0]: (r[1], r[2]) for r in cur.groupBy("category").agg(
         F.count(F.lit(1)), F.count("resolution_type")).collect()}
-    got = {r.category: (r.returns, r.closed_returns) for r in fs.final_category_cost(spark, works["cat"]).collect()}
+    got = {r.category: (r.returns, r.closed_returns) for r in fs.final_category_cost(spark, works["cat"], read_products(spark, folder)).collect()}
     assert got == exp
 
 
@@ -109,7 +114,7 @@ def test_kpis_with_rocksdb_state_store(spark):
     try:
         folder = data_dir("sf0.001")
         work = tempfile.mkdtemp(prefix="feed-rocks-")
-        fs.stream_kpis(spark, folder, work, file_pattern="return_feed.parquet")
+        fs.stream_kpis(spark, feed_glob(folder), work)
         got = fs.final_kpis(spark, work).collect()[0]
         assert got.returns == read_feed(spark, folder).select("return_id").distinct().count()
     finally:
@@ -121,13 +126,23 @@ def test_streams_on_odd_tables_match_sql(spark):
 
     folder = data_dir("odd")
     con = duck_for(folder)
-    pattern = "return_feed.parquet"
     works = {k: tempfile.mkdtemp(prefix=f"feed-odd-{k}-") for k in ("kpi", "cat", "day", "spike")}
-    fs.stream_kpis(spark, folder, works["kpi"], file_pattern=pattern)
-    fs.stream_category_cost(spark, folder, read_products(spark, folder), works["cat"], file_pattern=pattern)
-    fs.stream_daily_arrivals(spark, folder, works["day"], file_pattern=pattern)
-    fs.stream_return_spikes(spark, folder, works["spike"], file_pattern=pattern)
+    fs.stream_kpis(spark, feed_glob(folder), works["kpi"])
+    fs.stream_category_cost(spark, feed_glob(folder), works["cat"])
+    fs.stream_daily_arrivals(spark, feed_glob(folder), works["day"])
+    fs.stream_return_spikes(spark, feed_glob(folder), works["spike"])
     assert_same(fs.final_kpis(spark, works["kpi"]), con, fs.FEED_STREAM_KPIS_SQL)
-    assert_same(fs.final_category_cost(spark, works["cat"]), con, fs.FEED_CATEGORY_COST_STREAM_SQL)
+    assert_same(fs.final_category_cost(spark, works["cat"], read_products(spark, folder)), con, fs.FEED_CATEGORY_COST_STREAM_SQL)
     assert_same(fs.final_daily_arrivals(spark, works["day"]), con, fs.FEED_DAILY_ARRIVALS_SQL)
     assert_same(fs.final_return_spikes(spark, works["spike"]), con, fs.FEED_RETURN_SPIKES_SQL)
+
+
+def test_jobs_read_the_feed_as_one_file_or_as_part_files(spark):
+    from returnlens import jobs
+
+    one, parts = data_dir("sf0.001"), tempfile.mkdtemp(prefix="feed-parts-")
+    read_feed(spark, one).repartition(3).write.parquet(os.path.join(parts, "return_feed.parquet"))
+    read_products(spark, one).write.parquet(os.path.join(parts, "product_catalog.parquet"))
+    for job in (jobs.feed_stream_kpis, jobs.feed_daily_arrivals, jobs.feed_return_spikes, jobs.feed_category_cost_stream):
+        got = rows_of(job(spark, parts))
+        assert got and got == rows_of(job(spark, one))

@@ -1,6 +1,6 @@
 """Approximate answers for very large tables: distinct counts by HyperLogLog
 sketches, quantiles by Greenwald-Khanna summaries, and heavy hitters by
-mergeable Misra-Gries summaries. Each keeps a bounded state per task and
+mergeable frequent-items sketches. Each keeps a bounded state per task and
 merges states across partitions, instead of shuffling every distinct value.
 """
 

@@ -7,14 +7,23 @@ shared storage every executor can reach. Each run takes a fresh sub-folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    Where none is configured, a session on this machine alone takes a temporary
+    folder; on a cluster that is an error, as executors would not share it.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and (context.master == "local" or context.master.startswith("local[")):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="returnlens-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir (a folder on shared storage) before running this job")
     return root.rstrip("/")

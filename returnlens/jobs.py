@@ -30,6 +30,7 @@ from returnlens.operators import (
     risk_model,
     sales,
     slicing,
+    standardise,
     statistics,
     trends,
 )
@@ -541,3 +542,39 @@ def slice_cube_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     cube = materialise(slicing.slice_cube(read_returns(spark, data_dir)), run_folder(spark, "slice-cube"))
     choices = product((None, "Electronics", "Apparel"), (None, "South", "Nowhere"), (None, 2025), (None, "Changed Mind"))
     return slicing.lookup_slices(cube, list(choices))
+
+
+def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns per unit sold of every product, beside its category's rate."""
+    return sales.product_return_rate(
+        spark.read.parquet(table_path(data_dir, "sales_lines")), read_returns(spark, data_dir), read_products(spark, data_dir))
+
+
+def returns_sales_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return checked against what was sold."""
+    return sales.check_against_sales(read_returns(spark, data_dir), spark.read.parquet(table_path(data_dir, "sales_lines")))
+
+
+def region_reason_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost per region and reason with a trailing three-month mean."""
+    return trends.region_reason_cost_trend(read_returns(spark, data_dir))
+
+
+def returns_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the list of unknown labels; return the returns with labels in standard spelling."""
+    returns, categories = read_returns(spark, data_dir), read_category_profile(spark, data_dir)
+    standardise.unknown_labels(returns, categories).write.parquet(run_folder(spark, "unknown-labels"))
+    return standardise.standardise_labels(returns, categories)
+
+
+def returns_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine and merge the feed, rebuild all reports from the merged table; return how each month changed."""
+    folder = run_folder(spark, "daily-refresh")
+    store_dir = f"{folder}/returns"
+    merge_job.adopt_table(spark, store_dir, table_path(data_dir, "product_returns"))
+    before = merge_job.read_current(spark, store_dir)
+    merge_job.ingest_feed(spark, store_dir, f"{folder}/quarantine", read_feed(spark, data_dir),
+                          read_products(spark, data_dir), read_customers(spark, data_dir))
+    after = merge_job.read_current(spark, store_dir)
+    run_report_job(spark, data_dir, folder, returns=after)
+    return trends.published_changes(before, after)

@@ -43,3 +43,79 @@ SELECT strftime(placed, '%Y-%m') AS order_month, COUNT(*) AS orders_placed, COUN
        {ratio_sql('100 * coalesce(SUM(early), 0)', 'COUNT(*)', 2)} AS returned_30d_pct
 FROM o LEFT JOIN r ON o.order_id = r.order_id GROUP BY 1 ORDER BY 1
 """
+
+
+def product_return_rate(sales: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
+    """Returns per unit sold of every catalog product, beside the rate of its category.
+
+    Finds products that come back unusually often rather than merely sell well.
+    Repeated rows count once, an unknown quantity as 0; sales and returns of
+    products outside the catalog are left out. A rate is null where nothing was sold.
+    """
+    sold = sales.distinct().groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    returned = returns.select("product_id", "return_id").distinct().groupBy("product_id").agg(F.count("return_id").alias("n"))
+    rates = products.select("product_id", "product_name", "category").join(sold, "product_id", "left").join(
+        returned, "product_id", "left").select(
+        "product_id", "product_name", "category",
+        F.coalesce("units", F.lit(0)).alias("units_sold"), F.coalesce("n", F.lit(0)).alias("returns"))
+    by_category = rates.groupBy("category").agg(
+        ratio(F.sum("returns") * 100, F.sum("units_sold"), 2).alias("category_rate_pct"))
+    return rates.join(by_category, "category").select(
+        "product_id", "product_name", "category", "units_sold", "returns",
+        ratio(F.col("returns") * 100, F.col("units_sold"), 2).alias("return_rate_pct"), "category_rate_pct")
+
+
+PRODUCT_RETURN_RATE_SQL = f"""
+WITH s AS (SELECT product_id, SUM(quantity) AS units FROM (SELECT DISTINCT * FROM sales_lines) GROUP BY product_id),
+r AS (SELECT product_id, COUNT(DISTINCT return_id) AS n FROM product_returns GROUP BY product_id),
+p AS (SELECT c.product_id, product_name, category, CAST(coalesce(units, 0) AS BIGINT) AS units_sold, coalesce(n, 0) AS returns
+      FROM product_catalog c LEFT JOIN s ON c.product_id = s.product_id LEFT JOIN r ON c.product_id = r.product_id)
+SELECT *, {ratio_sql('100 * returns', 'units_sold', 2)} AS return_rate_pct,
+       {ratio_sql('100 * SUM(returns) OVER (PARTITION BY category)', 'SUM(units_sold) OVER (PARTITION BY category)', 2)}
+         AS category_rate_pct
+FROM p
+"""
+
+
+def check_against_sales(returns: DataFrame, sales: DataFrame) -> DataFrame:
+    """Whether each return fits what was sold: ``return_id, order_id, product_id, return_date, status``.
+
+    ``status`` is the first that applies: ``no_sale`` (unknown order),
+    ``other_product`` (the order has no such product), ``before_order`` (returned
+    before the order's first date), ``over_returned`` (more returns of the product
+    on the order than units bought; not judged when a quantity is unknown) or
+    ``matched``. Repeated rows in either table change nothing.
+    """
+    lines = sales.distinct()
+    orders = lines.groupBy("order_id").agg(F.min("order_date").alias("placed"))
+    bought = lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.when(F.count("quantity") == F.count(F.lit(1)), F.sum("quantity")).alias("units"))
+    claims = returns.select("return_id", "order_id", "product_id", "return_date").distinct()
+    claimed = claims.groupBy("order_id", "product_id").agg(F.countDistinct("return_id").alias("claimed"))
+    status = (
+        F.when(F.col("placed").isNull(), "no_sale")
+        .when(F.col("lines").isNull(), "other_product")
+        .when(F.col("return_date") < F.col("placed"), "before_order")
+        .when(F.col("claimed") > F.col("units"), "over_returned")
+        .otherwise("matched")
+    )
+    return (
+        claims.join(claimed, ["order_id", "product_id"]).join(bought, ["order_id", "product_id"], "left")
+        .join(orders, "order_id", "left")
+        .select("return_id", "order_id", "product_id", "return_date", status.alias("status"))
+    )
+
+
+CHECK_AGAINST_SALES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sales_lines),
+r AS (SELECT DISTINCT return_id, order_id, product_id, return_date FROM product_returns)
+SELECT *, CASE
+  WHEN order_id NOT IN (SELECT order_id FROM s) THEN 'no_sale'
+  WHEN (order_id, product_id) NOT IN (SELECT (order_id, product_id) FROM s) THEN 'other_product'
+  WHEN return_date < (SELECT MIN(order_date) FROM s WHERE s.order_id = r.order_id) THEN 'before_order'
+  WHEN (SELECT COUNT(DISTINCT return_id) FROM product_returns p WHERE p.order_id = r.order_id AND p.product_id = r.product_id)
+     > (SELECT CASE WHEN COUNT(*) = COUNT(quantity) THEN SUM(quantity) END FROM s
+        WHERE s.order_id = r.order_id AND s.product_id = r.product_id) THEN 'over_returned'
+  ELSE 'matched' END AS status
+FROM r
+"""

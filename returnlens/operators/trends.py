@@ -1,5 +1,6 @@
 """Trends over time: month-over-month growth, rolling daily volume, monthly
-service-level breaches per region and year-over-year change per category."""
+service-level breaches per region, cost per region and reason, published figures
+before and after a refresh, and year-over-year change per category."""
 
 from __future__ import annotations
 
@@ -167,3 +168,59 @@ SELECT category, returns_base, returns_compare, CAST(cb AS DOUBLE) / 100 AS cost
        {ratio_sql('100 * (returns_compare - returns_base)', 'returns_base', 2)} AS returns_change_pct
 FROM a ORDER BY category NULLS FIRST
 """
+
+
+def region_reason_cost_trend(returns: DataFrame) -> DataFrame:
+    """Monthly returns and cost of each region and reason, with the mean cost of the last three months.
+
+    Every pair has a row for each calendar month from the table's first to its
+    last, also without returns. The mean is null in the table's first two months.
+    The fact is read once; the calendar is laid over one row per pair.
+    """
+    pair = ["region", "return_reason"]
+    monthly = returns.groupBy(*pair, F.trunc("return_date", "month").alias("start")).agg(
+        F.count(F.lit(1)).alias("returns"), F.coalesce(F.sum(m.cents()), F.lit(0)).alias("cents"))
+    table = Window.partitionBy()
+    calendar = (
+        monthly.groupBy(*pair).agg(
+            F.min("start").alias("low"), F.max("start").alias("high"),
+            F.map_from_entries(F.collect_list(F.struct("start", F.struct("returns", "cents")))).alias("months"))
+        .withColumns({"low": F.min("low").over(table), "high": F.max("high").over(table)})
+        .select(*pair, "months", F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 MONTH"))).alias("start"))
+        .withColumn("found", F.try_element_at("months", F.col("start")))
+        .select(*pair, "start", F.coalesce("found.returns", F.lit(0)).alias("returns"), F.coalesce("found.cents", F.lit(0)).alias("cents"))
+    )
+    last_three = Window.partitionBy(*pair).orderBy("start").rowsBetween(-2, 0)
+    mean = F.when(F.count(F.lit(1)).over(last_three) == 3, ratio(F.sum("cents").over(last_three), F.lit(300), 2))
+    return calendar.select(
+        *pair, F.date_format("start", "yyyy-MM").alias("month"), "returns",
+        ratio(F.col("cents"), F.lit(100), 2).alias("total_cost"), mean.alias("trailing_mean_cost"))
+
+
+REGION_REASON_COST_TREND_SQL = f"""
+WITH m AS (SELECT region, return_reason, date_trunc('month', return_date) AS d, COUNT(*) AS n,
+                  CAST(coalesce(SUM(return_cost), 0) * 100 AS BIGINT) AS c FROM product_returns GROUP BY ALL),
+cal AS (SELECT unnest(generate_series((SELECT MIN(d) FROM m), (SELECT MAX(d) FROM m), INTERVAL 1 MONTH)) AS d),
+g AS (SELECT p.region, p.return_reason, cal.d, coalesce(n, 0) AS n, coalesce(c, 0) AS c
+      FROM (SELECT DISTINCT region, return_reason FROM m) p CROSS JOIN cal
+      LEFT JOIN m ON m.d = cal.d AND m.region IS NOT DISTINCT FROM p.region AND m.return_reason IS NOT DISTINCT FROM p.return_reason)
+SELECT region, return_reason, strftime(d, '%Y-%m') AS month, n AS returns, {ratio_sql('c', '100', 2)} AS total_cost,
+       CASE WHEN COUNT(*) OVER w = 3 THEN {ratio_sql('SUM(c) OVER w', '300', 2)} END AS trailing_mean_cost
+FROM g WINDOW w AS (PARTITION BY region, return_reason ORDER BY d ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+
+def published_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each month's published figures differ between two versions of the returns table.
+
+    Per month of ``return_date`` found in either: distinct returns and total cost
+    before and after, 0 where a version has none.
+    """
+    sides = [
+        returns.groupBy(F.date_format("return_date", "yyyy-MM").alias("month")).agg(
+            F.countDistinct("return_id").alias(f"returns_{side}"), F.sum("return_cost").alias(f"cost_{side}"))
+        for side, returns in (("before", before), ("after", after))
+    ]
+    figures = [F.coalesce(f"returns_{side}", F.lit(0)).alias(f"returns_{side}") for side in ("before", "after")]
+    figures += [F.coalesce(f"cost_{side}", F.lit(0)).cast("decimal(20,2)").alias(f"cost_{side}") for side in ("before", "after")]
+    return sides[0].join(sides[1], "month", "full").select("month", *figures)

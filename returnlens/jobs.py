@@ -20,6 +20,7 @@ from returnlens.operators import (
     analysis,
     approx,
     feed,
+    forecast,
     graph,
     kpis,
     prepare,
@@ -560,6 +561,12 @@ def region_reason_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.region_reason_cost_trend(read_returns(spark, data_dir))
 
 
+def return_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected returns and cost per category (in standard spelling) for the next three months."""
+    returns = standardise.standardise_labels(read_returns(spark, data_dir), read_category_profile(spark, data_dir))
+    return forecast.forecast_returns(returns)
+
+
 def returns_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the list of unknown labels; return the returns with labels in standard spelling."""
     returns, categories = read_returns(spark, data_dir), read_category_profile(spark, data_dir)

@@ -206,7 +206,6 @@ def _feed_path(data_dir: str) -> str:
     return table_path(data_dir, "return_feed")[:-1] + "[t]"
 
 
-
 def feed_stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return KPIs over current return states."""
     work = run_folder(spark, "stream-kpis")

@@ -25,7 +25,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api_?key|credentials?)["']?(?:\s*[:=]\s*|\s+is\s*:?\s+)["'`]?([^\s"'`<>,;]{6,})""",
+    r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|api_?key|credentials?)["']?(?:\s*[:=]\s*|\s+is\s*:?\s+)["'`]?([^\s"'`<>,;]{6,})""",
     re.I | re.A,
 )
 

@@ -4,7 +4,8 @@ Three patterns find assignments to credential names, access keys and long hex
 strings. Values in a credential context that they miss (short passwords, values
 with unusual characters) are judged by how many guesses an attacker would need:
 the cheapest way to put the value together from common words, dates, repeated
-characters, keyboard walks and characters tried one by one.
+characters, keyboard walks and characters tried one by one. Words are ranked by
+how often the documents use them.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "guess")
 # Powers of ten of guesses from which a value in a credential context counts as a secret.
@@ -38,7 +40,11 @@ COMMON_WORDS = (
     "true", "false", "your", "here", "the", "and", "required", "expired", "missing", "invalid", "string", "value",
 )
 _WORD_COST = {word: math.log10(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+# The documents' most frequent words that are sent to every task (about 1 MB), and the lengths they can have.
+DICTIONARY_WORDS = 50_000
+_SHORTEST_WORD, _LONGEST_WORD = 3, 24
+# Punctuation that may end the sentence around a value.
+_CLOSING = ".:!?)]}"
 _PLAIN = str.maketrans("@430$157", "aaeosist")
 # Rows of the common keyboard; a walk moves along one of them in either direction.
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -48,8 +54,22 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[
 _ONE_CHARACTER, _DATE_COST, _NEXT_PART = 1.0, 4.0, 0.3
 
 
-def guess_cost(value: str) -> float:
-    """The power of ten of the guesses that the cheapest segmentation of ``value`` needs."""
+def word_costs(documents: DataFrame) -> dict[str, float]:
+    """The power of ten of each common word's rank: words that passwords are made of, and the most frequent ones of all documents.
+
+    Values in a credential context are not counted, so a password in many copies of a text is no word.
+    """
+    prose = F.regexp_replace(F.col("text"), f"(?i){_CONTEXT.pattern}", " ")
+    words = (
+        documents.select(F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("word"))
+        .where(F.length("word").between(_SHORTEST_WORD, _LONGEST_WORD)).groupBy("word").count()
+        .orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
+    )
+    return {row.word: math.log10(rank + 2) for rank, row in enumerate(words.collect())} | _WORD_COST
+
+
+def guess_cost(value: str, words: Mapping[str, float] = _WORD_COST) -> float:
+    """The power of ten of the guesses that the cheapest segmentation of ``value`` needs, given the cost of each word."""
     low = value.lower()
     plain = low.translate(_PLAIN)
     best = [0.0] + [math.inf] * len(value)
@@ -63,7 +83,7 @@ def guess_cost(value: str) -> float:
         walk = walk if i and low[i - 1:end] in _STEPS else i
         cost = best[i] + _ONE_CHARACTER
         for start in range(max(0, end - _LONGEST_WORD), end - 2):
-            word = _WORD_COST.get(plain[start:end])
+            word = words.get(plain[start:end])
             if word is not None:
                 cased = 0.3 * (value[start:end] != low[start:end]) + 0.3 * (plain[start:end] != low[start:end])
                 cost = min(cost, best[start] + word + cased + _NEXT_PART)
@@ -77,7 +97,7 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def find_secrets(text: str) -> list[tuple[int, int, int]]:
+def find_secrets(text: str, words: Mapping[str, float] = _WORD_COST) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of all secrets, ordered; ``kind`` indexes :data:`KINDS`, offsets count code points."""
     found = []
     named = ":" in text or "=" in text
@@ -94,19 +114,19 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
             while at < len(fixed) and fixed[at][0] < end:
                 reach = max(reach, fixed[at][1])
                 at += 1
-            if reach <= start and guess_cost(match[1]) >= SECRET_GUESSES and not match[1].isalpha():
+            if reach <= start and guess_cost(match[1].rstrip(_CLOSING), words) >= SECRET_GUESSES:
                 found.append((start, 3, end))
     return sorted(found)
 
 
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterable[pa.RecordBatch], words: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
     def joined(spans: list[tuple[int, int, int]]) -> str:
         return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
     for batch in batches:
         counts, digests, lists = [[], [], [], []], [], []
         for text in batch.column(1):
-            spans = find_secrets(text.as_py() or "")
+            spans = find_secrets(text.as_py() or "", words)
             for kind, column in enumerate(counts):
                 column.append(sum(k == kind for _, k, _ in spans))
             digests.append(hashlib.sha256(joined([s for s in spans if s[1] < 3]).encode()).hexdigest())
@@ -126,5 +146,6 @@ def secret_spans(documents: DataFrame) -> DataFrame:
     repeated rows give repeated results. Other columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
+    words = documents.sparkSession.sparkContext.broadcast(word_costs(documents))
     return documents.select("doc_id", "text").mapInArrow(
-        _scan, f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_guess bigint")
+        lambda batches: _scan(batches, words.value), f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_guess bigint")

@@ -2,7 +2,7 @@
 whole tables and returns the full result.
 
 ``data_dir`` holds one Parquet dataset per table: ``documents.parquet``,
-``benchmark.parquet``, ``pages.parquet``. The tokenizer file is taken from the
+``benchmark.parquet``, ``pages.parquet``, ``labels.parquet``. The tokenizer file is taken from the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -11,13 +11,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from returnlens.llm import (
     decontaminate,
     jaccard_join,
     line_runs,
+    manifest,
     page_text,
     passages,
+    phrases,
+    quality_model,
     quality_rules,
     secret_scan,
     source_mix,
@@ -87,3 +91,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of at least 50 words that each document shares with an earlier one."""
     return passages.repeated_passages(read(spark, data_dir, "documents"))
+
+
+def tampering_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of each document, with a version of the manifest for one document in seven whose length was changed."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    return manifest.documents_manifest(read(spark, data_dir, "documents"), altered, n_chars=F.col("n_chars") + 1)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document by a model of the labelled ones; one label in five is held out to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return quality_model.quality_scores(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), held_out)

@@ -6,6 +6,8 @@ that are not proposed although everything shorter in them is. If no phrase of th
 border turns out frequent, nothing can be missing. Otherwise the frequent ones
 join the proposed phrases, and a further pass counts the border that this adds,
 until it is closed. The sample itself is mined in the same way from nothing.
+Few documents may hold all copies of a phrase, which a sample misses. So the first
+pass also proposes what is common within one task's texts alone.
 
 Proposed phrases are held in a bit table of fixed size, whatever their number. Two
 phrases that share a bit only make more phrases be counted, never fewer.
@@ -30,11 +32,13 @@ MOST_WORDS = 5
 MIN_COUNT = 100
 BEST = 2000
 # One document in so many is in the sample; a phrase needs this share of its expected count there.
-SAMPLED, SAMPLE_SHARE = 10, 0.5
+SAMPLED, SAMPLE_SHARE = 10, 0.3
+# Share of the wanted count from which a phrase is proposed for the texts of one task alone.
+LOCAL_SHARE = 0.2
 # Size of the table of proposed phrases that every task gets (8 MB).
 TABLE_BITS = 1 << 26
 # Bytes of text whose phrases are counted together before they leave a worker.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 # Parts in which the best phrases of one language are found first.
 RANK_PARTS = 64
 
@@ -75,10 +79,31 @@ def _texts_of(texts: Texts, starts: np.ndarray, ends: np.ndarray, first: np.ndar
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
-def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _extended(phrase: np.ndarray, at: np.ndarray, hashed: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of the phrases at ``at``, one word longer than before."""
+    return phrase * np.uint64(0x9E3779B97F4A7C15) + hashed[at + words - 1]
+
+
+def _frequent_here(hashed: np.ndarray, seed: np.ndarray, room: np.ndarray, least: int, proposed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``keys, places, words`` of phrases that occur ``least`` times in these texts alone and are not proposed yet."""
+    phrase, at, found = hashed.copy(), np.arange(len(hashed)), []
+    for words in range(1, MOST_WORDS):
+        if words > 1:
+            at = np.flatnonzero(often[:-1] & often[1:] & (room >= words))
+            phrase[at] = _extended(phrase[at], at, hashed, words)
+        keys, example, inverse, counts = np.unique(mix(phrase[at] ^ seed[at]), return_index=True, return_inverse=True, return_counts=True)
+        often = np.zeros(len(hashed) + 1, bool)
+        often[at[counts[inverse] >= least]] = True
+        new = (counts >= least) & ~_in_table(proposed, keys)
+        found.append((keys[new], at[example[new]], np.full(int(new.sum()), words)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.ndarray | None, least: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that consist of proposed ones, without those that the earlier table ``counted`` let through.
 
-    Without such a table, all words are counted too, and the number of words of each language under a null phrase.
+    Without such a table, all words are counted too, with the number of words of each
+    language under a null phrase. A null phrase with a key proposes that phrase.
     """
     for batch in batches:
         languages = batch.column(0).dictionary_encode()
@@ -90,7 +115,7 @@ def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.
                 continue
             owner = texts.owner(starts)
             language = code[texts.first + owner]
-            breaks = np.cumsum(_BREAKS[texts.data])[starts]
+            breaks = np.cumsum(_BREAKS[texts.data], dtype=np.int32)[starts]
             new_piece = np.append((breaks[1:] != breaks[:-1]) | (owner[1:] != owner[:-1]), True)
             piece_end = np.flatnonzero(new_piece) + 1
             room = piece_end[np.searchsorted(piece_end, np.arange(len(starts)), side="right")] - np.arange(len(starts))
@@ -102,7 +127,7 @@ def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.
             for words in range(1, MOST_WORDS + 1):
                 if words > 1:
                     at = np.flatnonzero(inside[:-1] & inside[1:] & (room >= words))
-                    phrase[at] = phrase[at] * np.uint64(0x9E3779B97F4A7C15) + hashed[at + words - 1]
+                    phrase[at] = _extended(phrase[at], at, hashed, words)
                 keys = mix(phrase[at] ^ seed[at])
                 known = _in_table(proposed, keys)
                 new = np.full(len(at), words > 1 or counted is None)
@@ -122,8 +147,10 @@ def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.
             if counted is None:
                 total = np.bincount(language)
                 used = np.flatnonzero(total)
-                columns = [pa.concat_arrays([pa.array(c), pa.array(more).cast(pa.array(c).type)]) for c, more in zip(
-                    columns, (used, [None] * len(used), 0 * used, 0 * used, used >= 0, total[used]))]
+                keys, first, words = _frequent_here(hashed, seed, room, max(3, int(least * LOCAL_SHARE)), proposed)
+                more = (np.append(used, language[first]), [None] * (len(used) + len(keys)), np.append(0 * used, words), np.append(0 * used, keys.view(np.int64)),
+                        np.append(used >= 0, words < 0), np.append(total[used], np.full(len(keys), least)))
+                columns = [pa.concat_arrays([pa.array(c), pa.array(m).cast(pa.array(c).type)]) for c, m in zip(columns, more)]
             yield pa.RecordBatch.from_arrays(
                 [names.take(pa.array(columns[0])), columns[1], *(pa.array(c).cast(t) for c, t in zip(columns[2:], (pa.int32(), pa.int64(), pa.bool_(), pa.int64())))],
                 ["lang", "phrase", "words", "key", "known", "n"])
@@ -138,14 +165,14 @@ def _frequent(texts: DataFrame, least: int, proposed: np.ndarray, folder: str) -
     while True:
         tables = context.broadcast((proposed, counted))
         found = materialise(
-            texts.mapInArrow(lambda batches: _count(batches, *tables.value), "lang string, phrase string, words int, key bigint, known boolean, n bigint")
+            texts.mapInArrow(lambda batches: _count(batches, *tables.value, least), "lang string, phrase string, words int, key bigint, known boolean, n bigint")
             .groupBy("lang", "phrase", "words", "key", "known").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull()),
             f"{folder}/pass-{len(passes)}",
         )
         passes.append(found)
         surprises = found.where(~F.col("known") & (F.col("words") < MOST_WORDS))
         if surprises.isEmpty():
-            return reduce(DataFrame.unionByName, passes).drop("key", "known"), proposed
+            return reduce(DataFrame.unionByName, passes).where("phrase IS NOT NULL OR words = 0").drop("key", "known"), proposed
         counted, proposed = proposed, _filled_table(surprises, proposed)
 
 

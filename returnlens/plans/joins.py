@@ -68,3 +68,19 @@ def broadcast_if_small(dimension: DataFrame, max_rows: int = MAX_BROADCAST_KEYS)
     while a dimension above the limit is still joined by shuffle.
     """
     return F.broadcast(dimension) if dimension.count() <= max_rows else dimension
+
+
+def join_counted(rows: DataFrame, groups: DataFrame, key: str, most_heavy: int = 1_000) -> DataFrame:
+    """``rows`` joined to ``groups``, which has one row per ``key`` and the number ``n`` of rows with it.
+
+    Keys that hold more than one in ``most_heavy`` of all these rows are at most
+    ``most_heavy`` many, so they are sent to every task and their rows stay where
+    they are. Only the rows of other keys are shuffled, none of which can fill a task.
+    Both tables are read twice and should be stored ones.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    heavy, light = groups.where(F.col("n") * most_heavy > total), groups.where(F.col("n") * most_heavy <= total)
+    if total < most_heavy * most_heavy or heavy.isEmpty():
+        return rows.join(groups, key)
+    others = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(heavy), key).unionByName(others.join(light, key))

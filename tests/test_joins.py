@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from returnlens.plans.joins import broadcast_if_small, flag_keys, flag_unmatched, unmatched_keys
+from returnlens.plans.joins import broadcast_if_small, flag_keys, flag_unmatched, join_counted, unmatched_keys
 from returnlens.sources.tables import read_customers, read_products, read_returns
 from tests.conftest import data_dir, rows_of
 
@@ -54,3 +54,12 @@ def test_broadcast_if_small_respects_limit(spark):
         assert hinted.count() == plain.count() == returns.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_join_counted_with_and_without_heavy_keys(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id AS value")
+    groups = rows.groupBy("key").count().withColumnRenamed("count", "n").where("key % 2 != 0")
+    wanted = {(i if i % 3 else -1, i) for i in range(3000) if i % 3 == 0 or i % 2}
+    for most_heavy in (1_000, 10):
+        got = join_counted(rows, groups, "key", most_heavy).collect()
+        assert len(got) == len(wanted) and {(r.key, r.value) for r in got} == wanted

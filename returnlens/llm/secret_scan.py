@@ -5,7 +5,8 @@ strings. Values in a credential context that they miss (short passwords, values
 with unusual characters) are judged by how many guesses an attacker would need:
 the cheapest way to put the value together from common words, dates, repeated
 characters, keyboard walks and characters tried one by one. Words are ranked by
-how often the documents use them.
+how often the documents use them: the parts of all values to judge are joined to
+the counts of all words, so no task and no driver ever holds a dictionary.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from returnlens.plans.joins import join_counted
+from returnlens.plans.workspace import materialise, run_folder
+
 KINDS = ("assign", "access", "hex", "guess")
 # Powers of ten of guesses from which a value in a credential context counts as a secret.
 SECRET_GUESSES = 7.0
@@ -40,9 +44,8 @@ COMMON_WORDS = (
     "true", "false", "your", "here", "the", "and", "required", "expired", "missing", "invalid", "string", "value",
 )
 _WORD_COST = {word: math.log10(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
-# The documents' most frequent words that are sent to every task (about 1 MB), and the lengths they can have.
-DICTIONARY_WORDS = 50_000
-_SHORTEST_WORD, _LONGEST_WORD = 3, 24
+# Letters of a word that a value can hold.
+_SHORTEST_WORD, _LONGEST_WORD = 3, 64
 # Punctuation that may end the sentence around a value.
 _CLOSING = ".:!?)]}"
 _PLAIN = str.maketrans("@430$157", "aaeosist")
@@ -54,20 +57,6 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[
 _ONE_CHARACTER, _DATE_COST, _NEXT_PART = 1.0, 4.0, 0.3
 
 
-def word_costs(documents: DataFrame) -> dict[str, float]:
-    """The power of ten of each common word's rank: words that passwords are made of, and the most frequent ones of all documents.
-
-    Values in a credential context are not counted, so a password in many copies of a text is no word.
-    """
-    prose = F.regexp_replace(F.col("text"), f"(?i){_CONTEXT.pattern}", " ")
-    words = (
-        documents.select(F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("word"))
-        .where(F.length("word").between(_SHORTEST_WORD, _LONGEST_WORD)).groupBy("word").count()
-        .orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
-    )
-    return {row.word: math.log10(rank + 2) for rank, row in enumerate(words.collect())} | _WORD_COST
-
-
 def guess_cost(value: str, words: Mapping[str, float] = _WORD_COST) -> float:
     """The power of ten of the guesses that the cheapest segmentation of ``value`` needs, given the cost of each word."""
     low = value.lower()
@@ -97,9 +86,20 @@ def guess_cost(value: str, words: Mapping[str, float] = _WORD_COST) -> float:
     return best[-1]
 
 
-def find_secrets(text: str, words: Mapping[str, float] = _WORD_COST) -> list[tuple[int, int, int]]:
-    """``(start, kind, end)`` of all secrets, ordered; ``kind`` indexes :data:`KINDS`, offsets count code points."""
-    found = []
+def word_parts(value: str) -> set[str]:
+    """All parts of a value that may be words, as :func:`guess_cost` looks them up."""
+    plain = value.lower().translate(_PLAIN)
+    return {plain[a:b] for m in re.finditer(r"[^\W\d_]{3,}", plain) for a in range(m.start(), m.end() - _SHORTEST_WORD + 1)
+            for b in range(a + _SHORTEST_WORD, min(m.end(), a + _LONGEST_WORD) + 1)}
+
+
+def find_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, str]]]:
+    """Secrets by pattern, ``(start, kind, end)`` in order, and values to judge, ``(start, end, value)``.
+
+    ``kind`` indexes :data:`KINDS`, offsets count code points. Values that common
+    words and patterns alone make cheap to guess are left out.
+    """
+    found, values = [], []
     named = ":" in text or "=" in text
     if named:
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -114,27 +114,57 @@ def find_secrets(text: str, words: Mapping[str, float] = _WORD_COST) -> list[tup
             while at < len(fixed) and fixed[at][0] < end:
                 reach = max(reach, fixed[at][1])
                 at += 1
-            if reach <= start and guess_cost(match[1].rstrip(_CLOSING), words) >= SECRET_GUESSES:
-                found.append((start, 3, end))
-    return sorted(found)
-
+            value = match[1].rstrip(_CLOSING)
+            if reach <= start and guess_cost(value) >= SECRET_GUESSES:
+                values.append((start, end, value))
+    return sorted(found), values
 
-def _scan(batches: Iterable[pa.RecordBatch], words: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
-    def joined(spans: list[tuple[int, int, int]]) -> str:
-        return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
+def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, digests, lists = [[], [], [], []], [], []
-        for text in batch.column(1):
-            spans = find_secrets(text.as_py() or "", words)
-            for kind, column in enumerate(counts):
-                column.append(sum(k == kind for _, k, _ in spans))
-            digests.append(hashlib.sha256(joined([s for s in spans if s[1] < 3]).encode()).hexdigest())
-            lists.append(joined(spans))
+        rows = [find_spans(text.as_py() or "") for text in batch.column(1)]
+        lists = [[f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans] for spans, _ in rows]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(c, pa.int64()) for c in counts[:3]), pa.array(digests, pa.string()),
-             pa.array(lists, pa.string()), pa.array(counts[3], pa.int64())],
-            ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_guess"])
+            [batch.column(0), *(pa.array([sum(k == kind for _, k, _ in spans) for spans, _ in rows], pa.int64()) for kind in range(3)),
+             pa.array([hashlib.sha256(",".join(spans).encode()).hexdigest() for spans in lists]),
+             pa.array([[{"start": s[0], "kind": s[1], "span": name} for s, name in zip(spans, names)] for (spans, _), names in zip(rows, lists)], _SPANS),
+             pa.array([[{"start": start, "end": end, "value": value} for start, end, value in values] for _, values in rows], _VALUES)],
+            ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "values"])
+
+
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "kind": pa.int32(), "span": pa.string()}))
+_VALUES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "value": pa.string()}))
+
+
+def word_ranks(documents: DataFrame, folder: str) -> DataFrame:
+    """``word, rank`` of all words of the documents: how many words are more frequent.
+
+    Values in a credential context are not counted, so a password in many copies of a text is no word.
+    """
+    prose = F.regexp_replace(F.col("text"), f"(?i){_CONTEXT.pattern}", " ")
+    words = materialise(
+        documents.select(F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("word"))
+        .where(F.length("word").between(_SHORTEST_WORD, _LONGEST_WORD)).groupBy("word").agg(F.count(F.lit(1)).alias("times")), f"{folder}/words")
+    # Different counts are few: n of them need n * n / 2 words of text.
+    above = Window.orderBy(F.desc("times")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = words.groupBy("times").agg(F.count(F.lit(1)).alias("n")).select("times", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("rank"))
+    return words.join(ranks, "times").select("word", "rank")
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for value in batch.column(0).to_pylist():
+            parts = list(word_parts(value))
+            yield pa.RecordBatch.from_arrays([pa.array([value] * len(parts), pa.string()), pa.array(parts, pa.string())], ["value", "word"])
+
+
+def _judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The values that stay expensive to guess, given the ranks of the words in them."""
+    for batch in batches:
+        values, counts, words = batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()
+        keep = [guess_cost(value, {w["word"]: math.log10(w["rank"] + 2) for w in known or ()} | _WORD_COST) >= SECRET_GUESSES
+                for value, known in zip(values, words)]
+        yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in (batch.column(0), counts)], ["value", "n"])
 
 
 def secret_spans(documents: DataFrame) -> DataFrame:
@@ -143,9 +173,24 @@ def secret_spans(documents: DataFrame) -> DataFrame:
     ``spans`` lists ``kind:start:end`` by start, joined by commas (offsets in code
     points, end exclusive); ``base_sha256`` is the digest of that list without the
     ``guess`` spans, which name a value only. Null and empty texts have none;
-    repeated rows give repeated results. Other columns are ignored.
+    repeated rows give repeated results, an empty table none. Other columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    words = documents.sparkSession.sparkContext.broadcast(word_costs(documents))
-    return documents.select("doc_id", "text").mapInArrow(
-        lambda batches: _scan(batches, words.value), f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_guess bigint")
+    folder = run_folder(documents.sparkSession, "secrets")
+    scanned = materialise(documents.select("doc_id", "text").mapInArrow(
+        _scan, f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, "
+               "spans array<struct<start: int, kind: int, span: string>>, values array<struct<start: int, end: int, value: string>>"
+    ).withColumn("row", F.monotonically_increasing_id()), f"{folder}/scanned")
+
+    found = materialise(scanned.select("row", F.inline("values")), f"{folder}/values")
+    values = materialise(found.groupBy("value").agg(F.count(F.lit(1)).alias("n")), f"{folder}/different-values")
+    parts = values.select("value").mapInArrow(_parts, "value string, word string")
+    known = parts.join(word_ranks(documents, folder), "word").groupBy("value").agg(F.collect_list(F.struct("word", "rank")).alias("known"))
+    secret = materialise(values.join(known, "value", "left").select("value", "n", "known").mapInArrow(_judge, "value string, n bigint"), f"{folder}/secrets")
+
+    guessed = join_counted(found, secret, "value").groupBy("row").agg(F.collect_list(F.struct(
+        "start", F.lit(3).alias("kind"), F.concat_ws(":", F.lit(KINDS[3]), "start", "end").alias("span"))).alias("guessed"))
+    guessed_spans = F.coalesce("guessed", F.array().cast(scanned.schema["spans"].dataType))
+    return scanned.join(guessed, "row", "left").select(
+        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256",
+        F.array_join(F.array_sort(F.concat("spans", guessed_spans))["span"], ",").alias("spans"), F.size(guessed_spans).cast("bigint").alias("n_guess"))

@@ -37,8 +37,8 @@ SAMPLED, SAMPLE_SHARE = 10, 0.3
 LOCAL_SHARE = 0.2
 # Size of the table of proposed phrases that every task gets (8 MB).
 TABLE_BITS = 1 << 26
-# Bytes of text whose phrases are counted together before they leave a worker.
-COUNTED_BYTES = 4 << 20
+# Bytes and rows of text whose phrases are counted together before they leave a worker.
+COUNTED_BYTES, COUNTED_ROWS = 1 << 20, 500
 # Parts in which the best phrases of one language are found first.
 RANK_PARTS = 64
 
@@ -105,7 +105,7 @@ def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.
     Without such a table, all words are counted too, with the number of words of each
     language under a null phrase. A null phrase with a key proposes that phrase.
     """
-    for batch in batches:
+    for batch in (batch.slice(at, COUNTED_ROWS) for batch in batches for at in range(0, batch.num_rows, COUNTED_ROWS)):
         languages = batch.column(0).dictionary_encode()
         names, code = languages.dictionary, languages.indices.to_numpy()
         seeds = np.array([int.from_bytes(sha256(n.encode()).digest()[:8], "little") for n in names.to_pylist()], np.uint64)

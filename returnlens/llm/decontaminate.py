@@ -98,6 +98,10 @@ def _verified(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     """How much of each document is benchmark text.
 
@@ -108,7 +112,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, words: int = WINDO
     still marks words but is not counted. Repeated rows give repeated results, an
     empty benchmark leaves every document clean. Other columns are ignored.
     """
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    return _contamination(documents, benchmark, words).drop("key")
+
+
+def _contamination(documents: DataFrame, benchmark: DataFrame, words: int) -> DataFrame:
+    """The result of :func:`contamination` with a ``key`` of each row's id and text."""
+    texts = documents.select(_row_key().alias("key"), "doc_id", "text")
     folder = run_folder(documents.sparkSession, "decontaminate")
     filed = materialise(_file_by_rarest_shingle(benchmark_windows(benchmark, words)), f"{folder}/filed-windows")
     # Windows of full length share one width; only shorter items need passes of their own.
@@ -127,11 +136,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, words: int = WINDO
     marked = hits.select("key", covered.cast("bigint").alias("n_hit"), items.alias("items"))
     n_hit, items = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))
     return found.where(F.col("n_words").isNotNull()).select("key", "doc_id", "n_words").join(marked, "key", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+        "key", "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
-    """``documents`` without those that hold a benchmark window. Rows with a null id are kept."""
-    found = contamination(documents, benchmark, words).where("contaminated").select(F.col("doc_id").alias("_hit_id")).distinct()
-    return documents.join(found, documents["doc_id"] == found["_hit_id"], "left_anti")
+    """``documents`` without those that hold a benchmark window. Each row is judged by its own text, whatever its id."""
+    found = _contamination(documents, benchmark, words).where("contaminated").select(F.col("key").alias("_hit")).distinct()
+    return documents.join(found, _row_key() == found["_hit"], "left_anti")

@@ -125,6 +125,11 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     """Documents of two blocks with links, their number of linked documents and a
     document that stands for all those they are connected to here."""
     table = table.combine_chunks()
+    # Rows that repeat an id and a text are copies, which are counted already.
+    rows_once: dict[tuple, int] = {}
+    for i, row in enumerate(zip(table["doc_id"].to_pylist(), table["shingles"].to_pylist())):
+        rows_once.setdefault(row, i)
+    table = table.take(pa.array(list(rows_once.values()))).combine_chunks()
     rows = table.num_rows
     block, copies = table["block"].to_numpy(), table["copies"].to_numpy()
     sets = [np.frombuffer(s, np.uint32) for s in table["shingles"].to_pylist()]

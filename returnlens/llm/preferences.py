@@ -52,7 +52,8 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame, tokenizer_file: str
     )
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_file, end_id)
+        # A turn must not be able to end the conversation by spelling out a special token.
+        encoder = worker_encoder(tokenizer_file, end_id, special_as_text=True)
         for batch in batches:
             for row in range(batch.num_rows):
                 turns = [[(t["role"] or "unknown", t["text"] or "") for t in batch.column(1)[row].as_py() if t["side"] == side] for side in (0, 1)]

@@ -186,7 +186,7 @@ def keep_good_documents(documents: DataFrame, policy: str = "v1") -> DataFrame:
     repeated or null ids need no special care.
     """
     name = "ledger"
-    while name in documents.columns:
+    while name in map(str.lower, documents.columns):
         name += "_"
     measured = _with_measures(documents, documents.columns, name).withColumn(name, _failed_rules(name))
     return measured.where(passes(policy, name)).drop(name)

@@ -144,8 +144,6 @@ def take_mix(documents: DataFrame, **options) -> DataFrame:
     taken alike.
     """
     mix = mix_sources(documents, **options)
-    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (
-        documents.join(copies, documents["doc_id"].eqNullSafe(copies["_id"]))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).drop("_id", "_copies", "_copy")
-    )
+    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0").select(
+        "_id", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    return documents.join(copies, documents["doc_id"].eqNullSafe(copies["_id"])).select(*(documents[f"`{c}`"] for c in documents.columns))

@@ -79,9 +79,9 @@ class PieceEncoder:
     encoded once and remembered.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int):
+    def __init__(self, tokenizer_file: str, end_id: int, special_as_text: bool):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.end_id = end_id
         self._forget()
 
@@ -163,15 +163,19 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(tokenizer_file: str, end_id: int) -> PieceEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return PieceEncoder(tokenizer_file, end_id)
+def worker_encoder(tokenizer_file: str, end_id: int, special_as_text: bool = False) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker.
+
+    With ``special_as_text``, the name of a special token in a text is text like any other.
+    """
+    return PieceEncoder(tokenizer_file, end_id, special_as_text)
 
 
-def write_token_store(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
+def write_token_store(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, special_as_text: bool = False) -> None:
     """Encode every whole text and store the ids below ``folder`` in ascending ``doc_id`` order.
 
-    ``tokenizer_file`` must be readable on every executor. A null text is an
+    ``tokenizer_file`` must be readable on every executor. Special tokens that a text
+    spells out get their own ids, unless ``special_as_text`` is set. A null text is an
     empty one; every document ends with ``end_id``. Repeated ids stay, ordered
     by text; null ids come first. An empty table gives an empty store. Other
     columns are ignored. ``folder`` must not exist.
@@ -179,7 +183,7 @@ def write_token_store(documents: DataFrame, folder: str, tokenizer_file: str, en
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_file, end_id)
+        encoder = worker_encoder(tokenizer_file, end_id, special_as_text)
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for texts in slices(batch.column(1)):

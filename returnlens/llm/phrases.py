@@ -32,7 +32,7 @@ MOST_WORDS = 5
 MIN_COUNT = 100
 BEST = 2000
 # One document in so many is in the sample; a phrase needs this share of its expected count there.
-SAMPLED, SAMPLE_SHARE = 10, 0.3
+SAMPLED, SAMPLE_SHARE = 10, 0.6
 # Share of the wanted count from which a phrase is proposed for the texts of one task alone.
 LOCAL_SHARE = 0.2
 # Size of the table of proposed phrases that every task gets (8 MB).

@@ -84,26 +84,26 @@ def _extended(phrase: np.ndarray, at: np.ndarray, hashed: np.ndarray, words: int
     return phrase * np.uint64(0x9E3779B97F4A7C15) + hashed[at + words - 1]
 
 
-def _frequent_here(hashed: np.ndarray, seed: np.ndarray, room: np.ndarray, least: int, proposed: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``keys, places, words`` of phrases that occur ``least`` times in these texts alone and are not proposed yet."""
+def _frequent_here(hashed: np.ndarray, seed: np.ndarray, room: np.ndarray, least: int, proposed: np.ndarray) -> np.ndarray:
+    """Keys of phrases that occur ``least`` times in these texts alone and are not proposed yet."""
     phrase, at, found = hashed.copy(), np.arange(len(hashed)), []
-    for words in range(1, MOST_WORDS):
+    for words in range(1, MOST_WORDS + 1):
         if words > 1:
             at = np.flatnonzero(often[:-1] & often[1:] & (room >= words))
             phrase[at] = _extended(phrase[at], at, hashed, words)
-        keys, example, inverse, counts = np.unique(mix(phrase[at] ^ seed[at]), return_index=True, return_inverse=True, return_counts=True)
+        keys, inverse, counts = np.unique(mix(phrase[at] ^ seed[at]), return_inverse=True, return_counts=True)
         often = np.zeros(len(hashed) + 1, bool)
         often[at[counts[inverse] >= least]] = True
-        new = (counts >= least) & ~_in_table(proposed, keys)
-        found.append((keys[new], at[example[new]], np.full(int(new.sum()), words)))
-    return tuple(map(np.concatenate, zip(*found)))
+        found.append(keys[(counts >= least) & ~_in_table(proposed, keys)])
+    return np.concatenate(found)
 
 
 def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.ndarray | None, least: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that consist of proposed ones, without those that the earlier table ``counted`` let through.
+    """Counts of the proposed phrases and, by key alone, of their negative border.
 
-    Without such a table, all words are counted too, with the number of words of each
-    language under a null phrase. A null phrase with a key proposes that phrase.
+    Phrases that an earlier pass with the table ``counted`` dealt with are left out.
+    Without such a table, the number of words of each language comes too, as the count of
+    no words, and keys of further phrases to propose.
     """
     for batch in (batch.slice(at, COUNTED_ROWS) for batch in batches for at in range(0, batch.num_rows, COUNTED_ROWS)):
         languages = batch.column(0).dictionary_encode()
@@ -122,7 +122,7 @@ def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.
             hashed, seed = span_hashes(texts.data, starts, ends, fold_case=True), seeds[language]
 
             phrase, at = hashed.copy(), np.arange(len(starts))
-            found = []
+            named, border = [], []
             inside, before = np.zeros((2, len(starts) + 1), bool)
             for words in range(1, MOST_WORDS + 1):
                 if words > 1:
@@ -130,30 +130,31 @@ def _count(batches: Iterable[pa.RecordBatch], proposed: np.ndarray, counted: np.
                     phrase[at] = _extended(phrase[at], at, hashed, words)
                 keys = mix(phrase[at] ^ seed[at])
                 known = _in_table(proposed, keys)
-                new = np.full(len(at), words > 1 or counted is None)
-                if counted is not None:
-                    if words > 1:
-                        new = ~(before[at] & before[at + 1])
-                    old = at[~new & _in_table(counted, keys)]
-                    before = np.zeros_like(before)
-                    before[old] = True
-                inside = np.zeros_like(inside)
-                inside[at[known]] = True
-                found.append((keys[new], at[new], np.full(int(new.sum()), words), known[new]))
-            keys, first, words, known = map(np.concatenate, zip(*found))
+                seen = np.full(len(at), counted is not None) if words == 1 else before[at] & before[at + 1]
+                done = seen & _in_table(counted, keys) if counted is not None else seen
+                inside, before = np.zeros((2, len(starts) + 1), bool)
+                inside[at[known]], before[at[done]] = True, True
+                named.append((keys[known & ~done], at[known & ~done], np.full(int((known & ~done).sum()), words)))
+                border.append(keys[~known & ~seen])
+            keys, first, words = map(np.concatenate, zip(*named))
             keys, example, counts = np.unique(keys, return_index=True, return_counts=True)
-            first, words, known = first[example], words[example], known[example]
-            columns = [language[first], _texts_of(texts, starts, ends, first, words), words, keys.view(np.int64), known, counts]
+            first, words = first[example], words[example]
+            yield _rows(names.take(pa.array(language[first])), _texts_of(texts, starts, ends, first, words), words, None, counts)
+            keys, counts = np.unique(np.concatenate(border), return_counts=True)
+            yield _rows(None, None, None, keys, counts)
             if counted is None:
                 total = np.bincount(language)
                 used = np.flatnonzero(total)
-                keys, first, words = _frequent_here(hashed, seed, room, max(3, int(least * LOCAL_SHARE)), proposed)
-                more = (np.append(used, language[first]), [None] * (len(used) + len(keys)), np.append(0 * used, words), np.append(0 * used, keys.view(np.int64)),
-                        np.append(used >= 0, words < 0), np.append(total[used], np.full(len(keys), least)))
-                columns = [pa.concat_arrays([pa.array(c), pa.array(m).cast(pa.array(c).type)]) for c, m in zip(columns, more)]
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(columns[0])), columns[1], *(pa.array(c).cast(t) for c, t in zip(columns[2:], (pa.int32(), pa.int64(), pa.bool_(), pa.int64())))],
-                ["lang", "phrase", "words", "key", "known", "n"])
+                yield _rows(names.take(pa.array(used)), None, 0 * used, None, total[used])
+                keys = _frequent_here(hashed, seed, room, max(3, int(least * LOCAL_SHARE)), proposed)
+                yield _rows(None, None, None, keys, np.full(len(keys), least))
+
+
+def _rows(lang: pa.Array | None, phrase: pa.Array | None, words: np.ndarray | None, keys: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
+    columns = (lang, phrase, words, None if keys is None else keys.view(np.int64), n)
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(len(n), kind) if c is None else pa.array(c).cast(kind) for c, kind in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()))],
+        ["lang", "phrase", "words", "key", "n"])
 
 
 def _frequent(texts: DataFrame, least: int, proposed: np.ndarray, folder: str) -> tuple[DataFrame, np.ndarray]:
@@ -165,14 +166,14 @@ def _frequent(texts: DataFrame, least: int, proposed: np.ndarray, folder: str) -
     while True:
         tables = context.broadcast((proposed, counted))
         found = materialise(
-            texts.mapInArrow(lambda batches: _count(batches, *tables.value, least), "lang string, phrase string, words int, key bigint, known boolean, n bigint")
-            .groupBy("lang", "phrase", "words", "key", "known").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull()),
+            texts.mapInArrow(lambda batches: _count(batches, *tables.value, least), "lang string, phrase string, words int, key bigint, n bigint")
+            .groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)),
             f"{folder}/pass-{len(passes)}",
         )
         passes.append(found)
-        surprises = found.where(~F.col("known") & (F.col("words") < MOST_WORDS))
+        surprises = found.where("key IS NOT NULL")
         if surprises.isEmpty():
-            return reduce(DataFrame.unionByName, passes).where("phrase IS NOT NULL OR words = 0").drop("key", "known"), proposed
+            return reduce(DataFrame.unionByName, passes).where("key IS NULL").drop("key"), proposed
         counted, proposed = proposed, _filled_table(surprises, proposed)
 
 

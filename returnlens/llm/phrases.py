@@ -35,10 +35,10 @@ BEST = 2000
 SAMPLED, SAMPLE_SHARE = 10, 0.6
 # Share of the wanted count from which a phrase is proposed for the texts of one task alone.
 LOCAL_SHARE = 0.2
-# Size of the table of proposed phrases that every task gets (8 MB).
-TABLE_BITS = 1 << 26
+# Size of the table of proposed phrases that every task gets (4 MB).
+TABLE_BITS = 1 << 25
 # Bytes and rows of text whose phrases are counted together before they leave a worker.
-COUNTED_BYTES, COUNTED_ROWS = 1 << 20, 500
+COUNTED_BYTES, COUNTED_ROWS = 1 << 20, 250
 # Parts in which the best phrases of one language are found first.
 RANK_PARTS = 64
 
@@ -170,6 +170,7 @@ def _frequent(texts: DataFrame, least: int, proposed: np.ndarray, folder: str) -
             .groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)),
             f"{folder}/pass-{len(passes)}",
         )
+        tables.unpersist()
         passes.append(found)
         surprises = found.where("key IS NOT NULL")
         if surprises.isEmpty():

@@ -35,7 +35,7 @@ from returnlens.operators import (
     statistics,
     trends,
 )
-from returnlens.plans import merge_job
+from returnlens.plans import feed_history, merge_job
 from returnlens.plans.report_job import run_report_job, run_report_job_from_csv
 from returnlens.plans.workspace import materialise, run_folder
 from returnlens.sources import csv_files, report_files, store
@@ -159,6 +159,12 @@ def returns_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_job.read_current(spark, folder)
 
 
+def returns_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of every return in the feed; return each month as known at its end."""
+    history = feed_history.add_to_history(spark, run_folder(spark, "feed-history"), read_feed(spark, data_dir))
+    return feed_history.close_months(history)
+
+
 def feed_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolution time observed in the feed against the stated days, per return."""
     return feed.observed_resolution_times(read_feed(spark, data_dir))
@@ -584,3 +590,19 @@ def returns_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     after = merge_job.read_current(spark, store_dir)
     run_report_job(spark, data_dir, folder, returns=after)
     return trends.published_changes(before, after)
+
+
+def expected_returns_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns still to come from orders already placed, and their cost."""
+    return sales.expected_returns_reserve(spark.read.parquet(table_path(data_dir, "sales_lines")), read_returns(spark, data_dir))
+
+
+def products_returned_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that come back from the same orders."""
+    return sales.products_returned_together(spark.read.parquet(table_path(data_dir, "sales_lines")), read_returns(spark, data_dir))
+
+
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed return cost from 2024 to 2025, per category, region and reason in standard spelling."""
+    return trends.cost_change_drivers(
+        standardise.standardise_labels(read_returns(spark, data_dir), read_category_profile(spark, data_dir)))

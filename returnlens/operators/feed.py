@@ -2,8 +2,7 @@
 open backlog and the upsert into the stored returns table.
 
 A return can arrive several times: an open record, a later closed one, and
-corrections. Records of one return that differ never share ``received_at``;
-exact repeat deliveries do.
+corrections. Exact repeat deliveries share ``received_at``, and so may records that differ.
 """
 
 from __future__ import annotations
@@ -21,32 +20,23 @@ from returnlens.schema import CSAT_RANGE, FEED_COLUMNS, RESOLUTION_TYPES, RETURN
 LATE_AFTER_DAYS = 30
 
 
-# Fields deciding which record of a return is the most current, in order: the
-# latest arrival; on a shared arrival time the resolved record; then the other
-# fields. Every field compares descending with nulls last, so "most current" is
-# the maximum of a struct of these fields, which a streaming aggregation can
-# keep as its state; the choice is deterministic even when differing records
-# share ``received_at``.
-STATE_ORDER_FIELDS = (
-    "received_at",
-    "resolution_type",
-    "resolution_days",
-    "return_cost",
-    "customer_satisfaction",
-    "order_id",
-    "customer_id",
-    "product_id",
-    "return_reason",
-    "return_date",
-)
+# Columns that decide between differing records of a return that arrived together, in table order.
+_TIE_COLUMNS = [c for c in FEED_COLUMNS if c not in ("return_id", "received_at")]
 
 
-def state_order() -> list[Column]:
-    """Sort order putting each return's most current record first."""
-    return [F.desc_nulls_last(c) for c in STATE_ORDER_FIELDS]
+def state_fields() -> list[Column]:
+    """What makes a record the most current one of its return, most important first.
+
+    The latest arrival counts; of records that arrived together a resolved one, then
+    the greatest value in the first column that differs (null lowest). The most
+    current record is thus the maximum of a struct of these fields, which a
+    streaming aggregation can keep as its state.
+    """
+    return [F.col("received_at"), F.col("resolution_type").isNotNull().alias("resolved"), *map(F.col, _TIE_COLUMNS)]
 
 
-_STATE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in STATE_ORDER_FIELDS)
+STATE_ORDER_SQL = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ("received_at", "(resolution_type IS NOT NULL)", *_TIE_COLUMNS))
 
 
 def latest_state(feed: DataFrame) -> DataFrame:
@@ -56,13 +46,13 @@ def latest_state(feed: DataFrame) -> DataFrame:
     it as a partial group limit before the shuffle, so repeat deliveries and
     superseded records are dropped early.
     """
-    w = Window.partitionBy("return_id").orderBy(*state_order())
+    w = Window.partitionBy("return_id").orderBy(*(c.desc_nulls_last() for c in state_fields()))
     return feed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 FEED_LATEST_STATE_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY {_STATE_ORDER_SQL}) AS rn FROM return_feed)
+  SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY {STATE_ORDER_SQL}) AS rn FROM return_feed)
 WHERE rn = 1
 """
 
@@ -245,7 +235,7 @@ def observed_resolution_times(feed: DataFrame) -> DataFrame:
     per_return = feed.groupBy("return_id").agg(
         F.min("received_at").alias("_first"),
         F.min(closed_at).alias("_closed"),
-        F.max(F.struct(*[F.col(c) for c in STATE_ORDER_FIELDS])).alias("_current"),
+        F.max(F.struct(*state_fields())).alias("_current"),
     )
     observed = F.datediff(utc_date("_closed"), utc_date("_first"))
     return per_return.select(

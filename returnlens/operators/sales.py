@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnlens.functions.rounding import ratio, ratio_sql
+from returnlens.operators.quality import DEDUP_RETURNS_SQL, dedup_returns
+from returnlens.plans.workspace import materialise, run_folder
 
 
 def true_return_rate(sales: DataFrame, returns: DataFrame, within_days: int = 30) -> DataFrame:
@@ -119,3 +121,99 @@ SELECT *, CASE
   ELSE 'matched' END AS status
 FROM r
 """
+
+
+def expected_returns_reserve(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returns still to come from orders already placed, and their cost, per order month.
+
+    Columns: ``order_month, returns_so_far, expected_returns, expected_cost``. The
+    returns of an order month grow with its age as those of earlier order months did
+    (the chain ladder of insurance reserves). An order is placed on the earliest date of its lines;
+    orders placed after the month of the latest return, and returns of unknown
+    orders, are left out. Each return counts once, in its latest resolution. The cost
+    of a return to come is the mean cost of all returns. Without returns there is no result.
+    """
+    current = dedup_returns(returns)
+    facts = returns.agg(F.trunc(F.max("return_date"), "month").alias("_last")).crossJoin(
+        current.agg(F.avg(F.col("return_cost").cast("double")).alias("_mean_cost")))
+    months_between = lambda later, earlier: (12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)).cast("int")
+    orders = sales.groupBy("order_id").agg(F.trunc(F.min("order_date"), "month").alias("placed"))
+    known = orders.select("placed").distinct().crossJoin(F.broadcast(facts)).where(F.col("placed") <= F.col("_last")).withColumn(
+        "n", months_between("_last", "placed"))
+    by_age = current.join(orders, "order_id").groupBy(
+        "placed", F.greatest(months_between("return_date", "placed"), F.lit(0)).alias("age")).agg(F.count(F.lit(1)).alias("returned"))
+
+    # From here on there is one row per order month and age.
+    so_far = F.sum(F.coalesce("returned", F.lit(0))).over(Window.partitionBy("placed").orderBy("age"))
+    triangle = (
+        known.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("n")))).join(by_age, ["placed", "age"], "left")
+        .withColumn("total", so_far).withColumn("next", F.lead("total").over(Window.partitionBy("placed").orderBy("age")))
+    )
+    growth = triangle.where("next IS NOT NULL").groupBy("age").agg((F.sum("next") / F.nullif(F.sum("total"), F.lit(0))).alias("growth"))
+    to_come = growth.select(F.col("age").alias("n"), F.product(F.coalesce("growth", F.lit(1.0))).over(Window.orderBy(F.desc("age"))).alias("factor"))
+    expected = F.col("total") * (F.coalesce("factor", F.lit(1.0)) - 1)
+    return triangle.where("age = n").join(to_come, "n", "left").select(
+        F.date_format("placed", "yyyy-MM").alias("order_month"), F.col("total").alias("returns_so_far"),
+        expected.alias("expected_returns"), (expected * F.col("_mean_cost")).alias("expected_cost"))
+
+
+def products_returned_together(sales: DataFrame, returns: DataFrame, most_paired: int = 100) -> DataFrame:
+    """Pairs of products that came back from the same order, and how much more often than by chance.
+
+    Columns: ``product_a, product_b, orders_together, a_returned, b_returned,
+    both_returned, lift``. ``lift`` above 1 means that the two come back together more
+    often than their own returns among these orders explain. Repeated rows and
+    quantities change nothing; rows without an order or product are left out.
+
+    The products of an order are paired with each other only up to ``most_paired`` of
+    them. Larger orders are asked for the pairs of the result alone, so
+    their pairs never multiply.
+    """
+    folder = run_folder(sales.sparkSession, "returned-together")
+    back = returns.select("order_id", "product_id").distinct().withColumn("back", F.lit(1))
+    lines = sales.select("order_id", "product_id").dropna().distinct().join(back, ["order_id", "product_id"], "left").fillna(0, ["back"])
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"), F.sum("back").alias("came_back")).where("size > 1")
+    lines = materialise(lines.join(sizes, "order_id"), f"{folder}/lines")
+    side = lambda rows, name: rows.select("order_id", F.col("product_id").alias(f"product_{name}"), F.col("back").alias(name))
+    paired = lambda rows: side(rows, "a").join(side(rows, "b"), "order_id").where("product_a < product_b")
+
+    small, large = lines.where(F.col("size") <= most_paired), lines.where(F.col("size") > most_paired)
+    together = paired(small)
+    if not large.isEmpty():
+        wanted = materialise(
+            paired(lines.where("back = 1 AND came_back > 1")).select("product_a", "product_b").distinct(), f"{folder}/pairs")
+        together = together.unionByName(
+            side(large, "a").join(wanted, "product_a").join(side(large, "b"), ["order_id", "product_b"]).select(*together.columns))
+    return (
+        together.groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"), F.sum("a").alias("a_returned"), F.sum("b").alias("b_returned"),
+             F.sum(F.col("a") * F.col("b")).alias("both_returned"))
+        .where("both_returned > 0")
+        .withColumn("lift", F.col("both_returned").cast("double") * F.col("orders_together") / (F.col("a_returned").cast("double") * F.col("b_returned")))
+    )
+
+
+PRODUCTS_RETURNED_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id, CAST((order_id, product_id) IN (SELECT (order_id, product_id) FROM product_returns) AS INTEGER) AS back
+           FROM sales_lines),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together, CAST(SUM(a.back) AS BIGINT) AS a_returned,
+             CAST(SUM(b.back) AS BIGINT) AS b_returned, CAST(SUM(a.back * b.back) AS BIGINT) AS both_returned
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT *, CAST(both_returned * orders_together AS DOUBLE) / (a_returned * b_returned) AS lift FROM p WHERE both_returned > 0
+"""
+
+EXPECTED_RETURNS_RESERVE_SQL = """
+WITH o AS (SELECT order_id, date_trunc('month', MIN(order_date)) AS placed FROM sales_lines GROUP BY order_id),
+r AS (SELECT * FROM ({dedup})),
+v AS (SELECT (SELECT date_trunc('month', MAX(return_date)) FROM product_returns) AS last, AVG(CAST(return_cost AS DOUBLE)) AS mean_cost FROM r),
+m AS (SELECT DISTINCT placed, date_diff('month', placed, last) AS n FROM o, v WHERE placed <= last),
+c AS (SELECT m.placed, m.n, a.age, (SELECT COUNT(*) FROM r JOIN o ON r.order_id = o.order_id
+        WHERE o.placed = m.placed AND greatest(date_diff('month', o.placed, r.return_date), 0) <= a.age) AS total
+      FROM m, (SELECT unnest(range(0, 1000)) AS age) a WHERE a.age <= m.n),
+g AS (SELECT c.age, CASE WHEN SUM(c.total) = 0 THEN 1 ELSE SUM(d.total) / SUM(c.total) END AS growth
+      FROM c JOIN c d ON c.placed = d.placed AND d.age = c.age + 1 GROUP BY c.age)
+SELECT strftime(placed, '%Y-%m') AS order_month, total AS returns_so_far,
+       total * (coalesce((SELECT product(growth) FROM g WHERE g.age >= c.n), 1) - 1) AS expected_returns,
+       total * (coalesce((SELECT product(growth) FROM g WHERE g.age >= c.n), 1) - 1) * mean_cost AS expected_cost
+FROM c, v WHERE age = n
+""".format(dedup=DEDUP_RETURNS_SQL)

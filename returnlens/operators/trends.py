@@ -224,3 +224,33 @@ def published_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     figures = [F.coalesce(f"returns_{side}", F.lit(0)).alias(f"returns_{side}") for side in ("before", "after")]
     figures += [F.coalesce(f"cost_{side}", F.lit(0)).cast("decimal(20,2)").alias(f"cost_{side}") for side in ("before", "after")]
     return sides[0].join(sides[1], "month", "full").select("month", *figures)
+
+
+def cost_change_drivers(returns: DataFrame, base_year: int = 2024, compared_year: int = 2025) -> DataFrame:
+    """Why return cost changed between two years, per category, region and return reason.
+
+    ``cost_change`` is the sum of ``volume_effect`` (all returns grew), ``mix_effect``
+    (the group's share of them changed) and ``handling_effect`` (its returns became
+    dearer). The change of a group that is new is all mix. Returns without a known
+    cost are left out, null labels are a group of their own, and repeated rows count
+    each time. All effects are exact to the cent, half away from zero.
+    """
+    in_year = lambda year: F.col("year") == year
+    groups = (
+        returns.where(F.col("return_cost").isNotNull() & F.col("year").isin(base_year, compared_year)).groupBy("category", "region", "return_reason")
+        .agg(F.count_if(in_year(base_year)).alias("n0"), F.count_if(in_year(compared_year)).alias("n1"),
+             F.coalesce(F.sum(F.when(in_year(base_year), m.cents())), F.lit(0)).alias("s0"),
+             F.coalesce(F.sum(F.when(in_year(compared_year), m.cents())), F.lit(0)).alias("s1"))
+    )
+    every = Window.partitionBy()
+    wide = {c: F.col(c).cast("decimal(18,0)") for c in ("n0", "n1", "s0", "s1")}
+    all0, all1 = (F.sum(c).over(every).cast("decimal(18,0)") for c in ("n0", "n1"))
+    new, hundred = F.col("n0") == 0, F.lit(100).cast("decimal(3,0)")
+    # Integers over integers: n0 * c0 is the group's cost s0 in the base year.
+    change = ratio(wide["s1"] - wide["s0"], F.lit(100), 2)
+    volume = ratio((all1 - all0) * wide["s0"], all0 * hundred, 2)
+    mix = ratio((wide["n1"] * all0 - all1 * wide["n0"]) * wide["s0"], wide["n0"] * all0 * hundred, 2)
+    handling = ratio(wide["s1"] * wide["n0"] - wide["n1"] * wide["s0"], wide["n0"] * hundred, 2)
+    return groups.select(
+        "category", "region", "return_reason", change.alias("cost_change"), F.when(new, 0.0).otherwise(volume).alias("volume_effect"),
+        F.when(new, change).otherwise(mix).alias("mix_effect"), F.when(new | (F.col("n1") == 0), 0.0).otherwise(handling).alias("handling_effect"))

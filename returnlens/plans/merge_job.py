@@ -1,24 +1,30 @@
 """Upserting the return feed into a versioned returns store.
 
-The store keeps each table version in its own folder (``v=<n>``, partitioned
-by year and month) and records a version as current only after its data is
-fully written (``_commits/v=<n>``, holding the version and its data path). A
-store can also adopt an existing table as a version by reference, so starting
-a store over a large table does not copy it. A merge reads the current version, writes
-the merged table as the next version and then commits it. A run stopped
-before the commit leaves the current version untouched; running it again
-rewrites the uncommitted folder, so no record is lost or applied twice. The
-merge itself is idempotent: the same feed applied again gives the same table.
+A version of the table is a list of folders and the months that it takes from each.
+A merge writes only the months that it changes, into a folder of its own
+(``v=<n>``, partitioned by year and month); the next version takes all other months
+from the folders that held them before. It counts as current only once it is
+recorded in ``_commits/v=<n>``, after its data is fully written. A store can
+also adopt an existing table by reference, so starting a store over a large table
+does not copy it. A run stopped before the commit leaves the current version untouched;
+running it again rewrites the uncommitted folder, so no record is lost or applied
+twice. The merge itself is idempotent: the same feed applied again gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnlens.operators.feed import merge_feed, split_feed
+from returnlens.operators.feed import latest_state, merge_feed, split_feed
+from returnlens.plans.workspace import materialise, run_folder
 from returnlens.sources.store import read_stored_returns, write_returns_partitioned
 
+# A folder and the months (yyyy-MM) that a version takes from it.
+Part = tuple[str, list[str | None]]
+
 
 def _commits(store_dir: str) -> str:
     return f"{store_dir.rstrip('/')}/_commits"
@@ -28,16 +34,16 @@ def version_path(store_dir: str, version: int) -> str:
     return f"{store_dir.rstrip('/')}/v={version}"
 
 
-def _latest_commit(spark: SparkSession, store_dir: str) -> tuple[int, str | None]:
-    """(newest committed version, its data path), or (-1, None) for an empty store."""
+def _latest_commit(spark: SparkSession, store_dir: str) -> tuple[int, list[Part]]:
+    """(newest committed version, its parts), or (-1, []) for an empty store."""
     try:
-        commits = spark.read.schema("version long, path string").json(_commits(store_dir))
+        commits = spark.read.schema("version long, parts array<struct<path: string, months: array<string>>>").json(_commits(store_dir))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return -1, None
+            return -1, []
         raise
-    latest = commits.orderBy(F.desc("version")).limit(1).collect()
-    return (-1, None) if not latest else (int(latest[0]["version"]), latest[0]["path"])
+    latest = commits.orderBy(F.desc("version")).first()
+    return (-1, []) if latest is None else (int(latest["version"]), [(part.path, part.months) for part in latest["parts"]])
 
 
 def current_version(spark: SparkSession, store_dir: str) -> int:
@@ -45,17 +51,26 @@ def current_version(spark: SparkSession, store_dir: str) -> int:
     return _latest_commit(spark, store_dir)[0]
 
 
-def _commit(spark: SparkSession, store_dir: str, version: int, path: str) -> None:
-    marker = spark.createDataFrame([(version, path)], "version long, path string")
+def _commit(spark: SparkSession, store_dir: str, version: int, parts: list[Part]) -> None:
+    marker = spark.createDataFrame([(version, parts)], "version long, parts array<struct<path: string, months: array<string>>>")
     marker.coalesce(1).write.mode("overwrite").json(f"{_commits(store_dir)}/v={version}")
 
 
+def _in_months(months: list[str | None]) -> Column:
+    named = F.col("month").isin([month for month in months if month is not None])
+    return named | F.col("month").isNull() if None in months else named
+
+
+def _months(rows: DataFrame) -> list[str | None]:
+    return [row[0] for row in rows.select("month").distinct().collect()]
+
+
 def write_version(spark: SparkSession, store_dir: str, returns: DataFrame) -> int:
     """Write ``returns`` as the next version of the store and commit it; returns the version."""
     version = current_version(spark, store_dir) + 1
     path = version_path(store_dir, version)
     write_returns_partitioned(returns, path)
-    _commit(spark, store_dir, version, path)
+    _commit(spark, store_dir, version, [(path, _months(read_stored_returns(spark, path)))])
     return version
 
 
@@ -66,23 +81,33 @@ def adopt_table(spark: SparkSession, store_dir: str, path: str) -> int:
     never write to an adopted path, they write new versions in the store.
     """
     version = current_version(spark, store_dir) + 1
-    read_stored_returns(spark, path)  # raises if there is no table
-    _commit(spark, store_dir, version, path)
+    _commit(spark, store_dir, version, [(path, _months(read_stored_returns(spark, path)))])
     return version
 
 
 def read_current(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current committed returns table of the store."""
-    version, path = _latest_commit(spark, store_dir)
+    version, parts = _latest_commit(spark, store_dir)
     if version < 0:
         raise FileNotFoundError(f"no committed version in {store_dir}")
-    return read_stored_returns(spark, path)
+    return reduce(DataFrame.unionByName, (read_stored_returns(spark, path).where(_in_months(months)) for path, months in parts))
 
 
 def apply_feed(spark: SparkSession, store_dir: str, feed: DataFrame, products: DataFrame, customers: DataFrame) -> int:
-    """Merge ``feed`` into the store's current table as a new committed version."""
-    merged = merge_feed(read_current(spark, store_dir), feed, products, customers)
-    return write_version(spark, store_dir, merged)
+    """Merge ``feed`` into the store's current table as a new committed version.
+
+    Only months that hold an old or a new record of one of the feed's returns are written.
+    """
+    current = read_current(spark, store_dir)
+    version, parts = _latest_commit(spark, store_dir)
+    states = materialise(latest_state(feed), run_folder(spark, "feed-states"))
+    replaced = current.join(states.select("return_id"), "return_id", "left_semi").select("month")
+    touched = _months(replaced.union(states.select(F.date_format("return_date", "yyyy-MM"))))
+    path = version_path(store_dir, version + 1)
+    write_returns_partitioned(merge_feed(current.where(_in_months(touched)), states, products, customers), path)
+    kept = [(old, [month for month in months if month not in touched]) for old, months in parts]
+    _commit(spark, store_dir, version + 1, [part for part in kept if part[1]] + [(path, touched)])
+    return version + 1
 
 
 def ingest_feed(

@@ -8,9 +8,8 @@ operator state) lets a stopped job resume where it left off. The final result
 is the sum of all partials, finished into the report columns.
 
 Current return state: a streaming aggregation keyed by return_id keeps, in
-Spark's state store, the maximum of a struct of the record's fields in
-:data:`returnlens.operators.feed.STATE_ORDER_FIELDS` order, i.e. the return's
-most current record. Each micro-batch emits the new states of the returns it
+Spark's state store, the maximum of a struct of
+:func:`returnlens.operators.feed.state_fields`, i.e. the return's most current record. Each micro-batch emits the new states of the returns it
 touched (update mode); older, repeated or superseded records leave a state
 unchanged. The final step keeps the most current written state per return and
 aggregates, so the result does not depend on arrival order or batch size.
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from returnlens.functions import measures as m
 from returnlens.functions.dates import due_date, utc_date
 from returnlens.functions.rounding import ratio, ratio_sql
-from returnlens.operators.feed import FEED_LATEST_STATE_SQL, LATE_AFTER_DAYS, STATE_ORDER_FIELDS
+from returnlens.operators.feed import FEED_LATEST_STATE_SQL, LATE_AFTER_DAYS, state_fields
 from returnlens.schema import FEED_SCHEMA
 
 
@@ -44,15 +43,13 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | No
 
 def current_state_updates(feed_stream: DataFrame) -> DataFrame:
     """Per micro-batch, the current state of every return the batch touched."""
-    state = F.max(F.struct(*STATE_ORDER_FIELDS)).alias("_state")
-    return feed_stream.groupBy("return_id").agg(state).select("return_id", "_state.*")
+    state = F.max(F.struct(*state_fields())).alias("_state")
+    return feed_stream.groupBy("return_id").agg(state).select("return_id", "_state.*").drop("resolved")
 
 
 def _current_states(spark: SparkSession, work_dir: str) -> DataFrame:
     """The most current state of every return among all written batch outputs."""
-    schema = "return_id string, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields if f.name in STATE_ORDER_FIELDS
-    )
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
     return current_state_updates(_partials(spark, work_dir, schema))
 
 

@@ -15,6 +15,7 @@ from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from returnlens.operators import (
     analysis,
@@ -38,7 +39,7 @@ from returnlens.operators import (
 from returnlens.plans import feed_history, merge_job
 from returnlens.plans.report_job import run_report_job, run_report_job_from_csv
 from returnlens.plans.workspace import materialise, run_folder
-from returnlens.sources import csv_files, report_files, store
+from returnlens.sources import csv_files, csv_intake, report_files, store
 from returnlens.sources.sql import CATEGORY_CATALOG_SQL, run_sql
 from returnlens.sources.tables import (
     read_base_tables,
@@ -88,6 +89,19 @@ def returns_report_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report_job_from_csv(spark, f"{folder}/csv", f"{folder}/out")
 
 
+def returns_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the tables as another system might, take the files in, and return the records read, stored and rejected.
+
+    The exports have other names and the columns in reverse order, and write an unknown cost or price as n/a.
+    """
+    folder = run_folder(spark, "csv-exports")
+    for name, df in read_base_tables(spark, data_dir).items():
+        marked = {c: F.coalesce(F.col(c).cast("string"), F.lit("n/a")) for c in ("return_cost", "unit_price") if c in df.columns}
+        csv_files.write_table_csv(df.withColumns(marked).select(*reversed(df.columns)), f"{folder}/export-{name}")
+    return csv_intake.take_in_csv(
+        spark, f"{folder}/stored", f"{folder}/quarantine", *(f"{folder}/export-{name}" for name in csv_intake.TABLES.values()))
+
+
 def report_files_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine report CSV folders; return rows written per report."""
     returns = read_returns(spark, data_dir)
@@ -572,6 +586,12 @@ def return_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_returns(returns)
 
 
+def return_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the latest six months beside a plain yearly mean."""
+    returns = standardise.standardise_labels(read_returns(spark, data_dir), read_category_profile(spark, data_dir))
+    return forecast.backtest_forecast(returns)
+
+
 def returns_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the list of unknown labels; return the returns with labels in standard spelling."""
     returns, categories = read_returns(spark, data_dir), read_category_profile(spark, data_dir)

@@ -254,6 +254,13 @@ def feed_category_cost_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.final_category_cost(spark, work, read_products(spark, data_dir))
 
 
+def feed_sla_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and return the returns left unresolved for three days."""
+    work = run_folder(spark, "stream-escalations")
+    feed_stream.stream_escalations(spark, _feed_path(data_dir), work)
+    return feed_stream.final_escalations(spark, work)
+
+
 # -------------------------------------------------------- reports and KPIs
 
 

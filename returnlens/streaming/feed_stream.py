@@ -47,10 +47,58 @@ def current_state_updates(feed_stream: DataFrame) -> DataFrame:
     return feed_stream.groupBy("return_id").agg(state).select("return_id", "_state.*").drop("resolved")
 
 
+# Micro-batches whose outputs are merged into the state table at a time.
+MERGED_BATCHES = 10
+
+
+def _states(spark: SparkSession, work_dir: str, schema: str, upto: int | None = None) -> tuple[int, DataFrame, DataFrame]:
+    """(last merged batch, the state table up to it, later batch outputs), for the time right before batch ``upto`` is merged."""
+    merges = _partials_with_batch(spark, f"{work_dir}/merges", "batch int, rows long")
+    later = _partials_with_batch(spark, f"{work_dir}/partials", f"{schema}, batch int")
+    if upto is not None:
+        merges, later = merges.where(F.col("batch") < upto), later.where(F.col("batch") <= upto)
+    merged = merges.agg(F.max("batch")).first()[0]
+    if merged is None:
+        return -1, spark.createDataFrame([], schema), later
+    return merged, spark.read.parquet(f"{work_dir}/states/upto={merged}"), later.where(F.col("batch") > merged)
+
+
+def merge_states(spark: SparkSession, work_dir: str, schema: str, combine, upto: int | None = None) -> DataFrame:
+    """The state table with one row per return, after merging the outputs of all batches (or those up to ``upto``) into it.
+
+    Each merge writes a table of its own, which counts once it is complete.
+    """
+    _, states, later = _states(spark, work_dir, schema, upto)
+    last = later.agg(F.max("batch")).first()[0]
+    if last is None:
+        return states
+    path = f"{work_dir}/states/upto={last}"
+    combine(states.unionByName(later.drop("batch"))).write.mode("overwrite").parquet(path)
+    merged = spark.read.parquet(path)
+    spark.createDataFrame([(merged.count(),)], "rows long").write.mode("overwrite").parquet(f"{work_dir}/merges/batch={last}")
+    return merged
+
+
+_CURRENT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
+
+
 def _current_states(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The most current state of every return among all written batch outputs."""
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
-    return current_state_updates(_partials(spark, work_dir, schema))
+    """The most current state of every return."""
+    return merge_states(spark, work_dir, _CURRENT_SCHEMA, current_state_updates)
+
+
+def _state_writer(work_dir: str, schema: str, combine, to_partial=lambda batch: batch, then=None):
+    """A ``foreachBatch`` function that writes a batch's states and merges them into the table every few batches."""
+    write_partial = _batch_writer(work_dir, to_partial)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_partial(batch, batch_id)
+        if then:
+            then(batch.sparkSession, batch_id)
+        if batch_id % MERGED_BATCHES == MERGED_BATCHES - 1:
+            merge_states(batch.sparkSession, work_dir, schema, combine, batch_id)
+
+    return write
 
 
 def _batch_writer(folder: str, to_partial):
@@ -62,8 +110,8 @@ def _batch_writer(folder: str, to_partial):
     return write
 
 
-def run_available(stream: DataFrame, work_dir: str, to_partial, name: str, output_mode: str = "append") -> None:
-    """Process everything available in the stream's source, then stop.
+def run_available(stream: DataFrame, work_dir: str, write, name: str, output_mode: str = "append") -> None:
+    """Pass everything available in the stream's source to ``write``, batch by batch, then stop.
 
     Progress (offsets and operator state) is kept in ``<work_dir>/checkpoint``;
     running again with the same folder resumes after the last committed batch.
@@ -72,7 +120,7 @@ def run_available(stream: DataFrame, work_dir: str, to_partial, name: str, outpu
         stream.writeStream.queryName(name)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(_batch_writer(work_dir, to_partial))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -95,7 +143,7 @@ def stream_kpis(
 ) -> None:
     """Run the current-state stream over the feed files in ``feed_dir`` until caught up."""
     updates = current_state_updates(read_feed_stream(spark, feed_dir, files_per_trigger))
-    run_available(updates, work_dir, lambda b: b, "feed_stream_kpis", "update")
+    run_available(updates, work_dir, _state_writer(work_dir, _CURRENT_SCHEMA, current_state_updates), "feed_stream_kpis", "update")
 
 
 def final_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -119,8 +167,8 @@ def stream_category_cost(
     spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None,
 ) -> None:
     """Run the current-state stream that :func:`final_category_cost` sums up."""
-    stream = read_feed_stream(spark, feed_dir, files_per_trigger)
-    run_available(current_state_updates(stream), work_dir, lambda b: b, "feed_category_cost_stream", "update")
+    updates = current_state_updates(read_feed_stream(spark, feed_dir, files_per_trigger))
+    run_available(updates, work_dir, _state_writer(work_dir, _CURRENT_SCHEMA, current_state_updates), "feed_category_cost_stream", "update")
 
 
 def final_category_cost(spark: SparkSession, work_dir: str, catalog: DataFrame) -> DataFrame:
@@ -155,7 +203,7 @@ def stream_daily_arrivals(
 ) -> None:
     """Run the per-arrival-day count stream; no record is dropped for lateness."""
     stream = read_feed_stream(spark, feed_dir, files_per_trigger)
-    run_available(stream, work_dir, _arrival_partial, "feed_daily_arrivals")
+    run_available(stream, work_dir, _batch_writer(work_dir, _arrival_partial), "feed_daily_arrivals")
 
 
 def final_daily_arrivals(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -287,6 +335,96 @@ def emitted_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     )
 
 
+# -------------------------------------------------------------- escalations
+
+ESCALATE_AFTER_HOURS = 72
+_WAITING_SCHEMA = "return_id string, opened_at timestamp, resolved_at timestamp, last_received_at timestamp"
+
+
+def _first_times(rows: DataFrame) -> DataFrame:
+    """When each return was first reported open and first resolved."""
+    return rows.groupBy("return_id").agg(
+        F.min("opened_at").alias("opened_at"), F.min("resolved_at").alias("resolved_at"), F.max("last_received_at").alias("last_received_at"))
+
+
+def _waiting_partial(batch: DataFrame) -> DataFrame:
+    is_open = F.col("resolution_type").isNull()
+    return _first_times(batch.select(
+        "return_id", F.when(is_open, F.col("received_at")).alias("opened_at"), F.when(~is_open, F.col("received_at")).alias("resolved_at"),
+        F.col("received_at").alias("last_received_at")))
+
+
+def _shifted(time, hours: int):
+    return F.timestamp_micros(F.unix_micros(time) + hours * 3_600_000_000)
+
+
+def _overdue(waiting: DataFrame, now, hours: int) -> DataFrame:
+    """Returns that were not resolved within ``hours`` of being reported open, if that time is over."""
+    due = F.col("escalated_at")
+    return waiting.withColumn("escalated_at", _shifted(F.col("opened_at"), hours)).where(
+        (due < now) & (F.col("resolved_at").isNull() | (F.col("resolved_at") > due))
+    ).select("return_id", "opened_at", "escalated_at", "resolved_at")
+
+
+def _escalation_writer(work_dir: str, hours: int):
+    """Raise what became overdue with a batch: returns whose time ran out since the last one, and those that the batch holds."""
+
+    def raise_overdue(spark: SparkSession, batch_id: int) -> None:
+        _, states, later = _states(spark, work_dir, _WAITING_SCHEMA, batch_id)
+        own = later.where(F.col("batch") == batch_id)
+        clocks = _partials_with_batch(spark, f"{work_dir}/clocks", "now timestamp, batch int").where(F.col("batch") < batch_id)
+        before, now = clocks.agg(F.max("now")).first()[0], own.agg(F.max("last_received_at")).first()[0]
+        if now is None:
+            return
+        now = max(now, before or now)
+        spark.createDataFrame([(now,)], "now timestamp").write.mode("overwrite").parquet(f"{work_dir}/clocks/batch={batch_id}")
+        rows = states.unionByName(later.drop("batch"))
+        ran_out = F.col("opened_at") < _shifted(F.lit(now), -hours)
+        if before is not None:
+            ran_out &= F.col("opened_at") >= _shifted(F.lit(before), -hours)
+        concerned = rows.where(ran_out).select("return_id").union(own.select("return_id"))
+        raised = _partials_with_batch(spark, f"{work_dir}/raised", "return_id string, batch int").where(F.col("batch") < batch_id)
+        overdue = _overdue(_first_times(rows.join(concerned, "return_id", "left_semi")), F.lit(now), hours)
+        overdue.join(raised, "return_id", "left_anti").write.mode("overwrite").parquet(f"{work_dir}/raised/batch={batch_id}")
+
+    return _state_writer(work_dir, _WAITING_SCHEMA, _first_times, _waiting_partial, raise_overdue)
+
+
+def stream_escalations(
+    spark: SparkSession, feed_dir: str, work_dir: str, files_per_trigger: int | None = None, hours: int = ESCALATE_AFTER_HOURS,
+) -> None:
+    """Escalate returns that stay unresolved, as soon as the feed's time has passed their limit.
+
+    A return is raised once, in ``<work_dir>/raised``, whether or not another record
+    of it arrives. A batch that is repeated after a stop replaces its own output, so
+    nothing is raised twice or lost.
+    """
+    run_available(read_feed_stream(spark, feed_dir, files_per_trigger), work_dir, _escalation_writer(work_dir, hours), "feed_sla_escalations")
+
+
+def final_escalations(spark: SparkSession, work_dir: str, hours: int = ESCALATE_AFTER_HOURS) -> DataFrame:
+    """All escalations of the feed read so far: ``return_id, opened_at, escalated_at, resolved_at``."""
+    waiting = merge_states(spark, work_dir, _WAITING_SCHEMA, _first_times)
+    now = waiting.agg(F.max("last_received_at")).first()[0]
+    return _overdue(waiting, F.lit(now).cast("timestamp"), hours)
+
+
+def raised_escalations(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The escalations as they were raised while the stream ran."""
+    schema = "return_id string, opened_at timestamp, escalated_at timestamp, resolved_at timestamp, batch int"
+    return _partials_with_batch(spark, f"{work_dir}/raised", schema).drop("batch")
+
+
+FEED_ESCALATIONS_SQL = """
+WITH r AS (SELECT return_id, MIN(received_at) FILTER (WHERE resolution_type IS NULL) AS opened_at,
+                  MIN(received_at) FILTER (WHERE resolution_type IS NOT NULL) AS resolved_at
+           FROM return_feed GROUP BY 1)
+SELECT return_id, opened_at, opened_at + INTERVAL 72 HOURS AS escalated_at, resolved_at FROM r
+WHERE opened_at + INTERVAL 72 HOURS < (SELECT MAX(received_at) FROM return_feed)
+  AND (resolved_at IS NULL OR resolved_at > opened_at + INTERVAL 72 HOURS)
+"""
+
+
 def _partials_with_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)

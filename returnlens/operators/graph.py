@@ -8,7 +8,8 @@ Components are then found by contracting edges: each round joins the
 neighbours of every customer to the smallest of them, which halves long chains
 instead of walking along them. Each round's edges are written as a Parquet table
 in a fresh folder under the session's checkpoint folder and read back, which
-cuts the lineage, so a lost executor costs only the current round.
+cuts the lineage, so a lost executor costs only the current round. A node that
+holds a large share of all links never brings them together in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from returnlens.plans.workspace import materialise, run_folder
 
+# A node with more than one in so many links is heavy.
+HEAVY_NODES = 1_000
+
 
 def shared_order_edges(returns: DataFrame) -> DataFrame:
     """Customer links ``src, dst``: each customer of a shared order to the order's smallest customer."""
@@ -34,19 +38,30 @@ def shared_order_edges(returns: DataFrame) -> DataFrame:
     return star.select(F.col("customer_id").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _with_hub(links: DataFrame, hubs: DataFrame, total: int) -> DataFrame:
+    """``links`` with the ``hub`` of each ``src``; ``hubs`` has one row per ``src`` and its number ``n`` of links.
+
+    Less than ``HEAVY_NODES`` nodes can hold more than one in ``HEAVY_NODES`` of all
+    ``total`` links. Their hubs are sent to every task, so that their links stay
+    where they are; the links of all other nodes are shuffled.
+    """
+    is_heavy = F.col("n") * HEAVY_NODES > total
+    heavy = hubs.where(is_heavy).select("src", F.col("hub").alias("_hub"))
+    marked = links.join(F.broadcast(heavy), "src", "left")
+    light = marked.where(F.col("_hub").isNull()).drop("_hub").join(hubs.where(~is_heavy).select("src", "hub"), "src")
+    return marked.where(F.col("_hub").isNotNull()).withColumnRenamed("_hub", "hub").unionByName(light)
+
+
+def _contract(edges: DataFrame, n_edges: int) -> DataFrame:
     """One round over edges ``src > dst``: every node's larger, then its smaller
     neighbours are joined to the smallest of them instead of to the node."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    hub = both.groupBy("src").agg(F.min("dst").alias("_hub")).select("src", F.least("src", "_hub").alias("_hub"))
-    larger = both.where(F.col("dst") > F.col("src")).join(hub, "src").select(
-        F.col("dst").alias("src"), F.col("_hub").alias("dst")
-    ).distinct()
-    low = larger.groupBy("src").agg(F.min("dst").alias("_hub"))
-    smaller = larger.join(low, "src").where(F.col("dst") != F.col("_hub")).select(
-        F.col("dst").alias("src"), F.col("_hub").alias("dst")
-    )
-    return smaller.unionByName(low.select("src", F.col("_hub").alias("dst"))).distinct()
+    upward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    hubs = edges.unionByName(upward).groupBy("src").agg(F.least("src", F.min("dst")).alias("hub"), F.count(F.lit(1)).alias("n"))
+    larger = _with_hub(upward, hubs, 2 * n_edges).select(F.col("dst").alias("src"), F.col("hub").alias("dst")).distinct()
+    low = larger.groupBy("src").agg(F.min("dst").alias("hub"), F.count(F.lit(1)).alias("n"))
+    # A node with one smaller neighbour has nothing to join.
+    smaller = _with_hub(larger, low.where("n > 1"), n_edges).where("dst != hub").select(F.col("dst").alias("src"), F.col("hub").alias("dst"))
+    return smaller.unionByName(low.select("src", F.col("hub").alias("dst"))).distinct()
 
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
@@ -72,7 +87,7 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
                 current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
             )
         state, round_no = new_state, round_no + 1
-        current = materialise(_contract(current), f"{folder}/edges-{round_no}")
+        current = materialise(_contract(current, state[0]), f"{folder}/edges-{round_no}")
 
 
 def shared_order_customer_groups(returns: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from returnlens.plans.workspace import materialise, run_folder
 
 # A node with more than one in so many links is heavy.
 HEAVY_NODES = 1_000
+# Fewer links than this fit any task, so that looking for heavy nodes would only take time.
+SPLIT_FROM = 1_000_000
 
 
 def shared_order_edges(returns: DataFrame) -> DataFrame:
@@ -43,8 +45,11 @@ def _with_hub(links: DataFrame, hubs: DataFrame, total: int) -> DataFrame:
 
     Less than ``HEAVY_NODES`` nodes can hold more than one in ``HEAVY_NODES`` of all
     ``total`` links. Their hubs are sent to every task, so that their links stay
-    where they are; the links of all other nodes are shuffled.
+    where they are; the links of all other nodes are shuffled. Below ``SPLIT_FROM``
+    links all are, with the same result.
     """
+    if total < SPLIT_FROM:
+        return links.join(hubs.select("src", "hub"), "src")
     is_heavy = F.col("n") * HEAVY_NODES > total
     heavy = hubs.where(is_heavy).select("src", F.col("hub").alias("_hub"))
     marked = links.join(F.broadcast(heavy), "src", "left")

@@ -34,14 +34,16 @@ def star(hub: int, first: int, size: int) -> list[tuple[int, int]]:
     star(5000, 1, 1500) + star(5001, 6000, 1500) + [(7000, 1), (20_000, 20_001), (20_002, 20_001)],
     [(int(a), int(b)) for a, b in np.random.default_rng(3).integers(0, 4000, (2500, 2)) if a != b],
 ], ids=["small hub", "large hub", "two hubs", "random"])
-def test_components(spark, edges):
+def test_components(spark, monkeypatch, edges):
+    monkeypatch.setattr(graph, "SPLIT_FROM", 0)
     table = spark.createDataFrame(edges, "src long, dst long")
     got = graph.connected_components(table, run_folder(spark, "graph-test")).collect()
     assert len(got) == len({r.node for r in got})
     assert {r.node: r.component for r in got} == smallest_reachable(edges)
 
 
-def test_links_of_a_heavy_node_stay_apart(spark):
+def test_links_of_a_heavy_node_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SPLIT_FROM", 0)
     links = spark.range(0, 40_000, 1, 8).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("src"), F.col("id").alias("dst"))
     hubs = links.groupBy("src").agg(F.min("dst").alias("hub"), F.count(F.lit(1)).alias("n"))
     rows = graph._with_hub(links, hubs, 40_000).select("src", "dst", "hub", F.spark_partition_id().alias("part")).collect()

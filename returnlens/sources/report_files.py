@@ -108,11 +108,11 @@ def _ordered_rows(df: DataFrame, limit: int | None = None) -> DataFrame:
 
     After a global sort, ``monotonically_increasing_id`` grows with the sort
     order (partition index, then position), so sorting the collected
-    (rank, row) pairs restores the report order.
+    (rank, row) pairs restores the report order. ``limit`` keeps the first rows of that order.
     """
-    if limit is not None:
-        df = df.limit(limit)
     ranked = df.select(F.monotonically_increasing_id().alias("_rank"), F.struct(*df.columns).alias("_row"))
+    if limit is not None:
+        ranked = ranked.orderBy("_rank").limit(limit)
     return ranked.agg(F.sort_array(F.collect_list(F.struct("_rank", "_row"))).alias("_pairs")).select(
         F.coalesce(F.transform("_pairs", lambda p: p["_row"]), F.array()).alias("_rows")
     )

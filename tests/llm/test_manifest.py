@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,18 @@ def test_version_root_is_that_of_the_changed_table(spark):
 
 def test_manifest_of_nothing(spark):
     assert manifest.documents_manifest(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_unchanged_documents_are_proved():
+    """A recorded root that does not belong to the leaves is noticed without any changed document."""
+    leaves = [digest(str(i)) for i in range(3)]
+    root = digest(digest(*leaves[:2]), digest(leaves[2]))
+    nodes = [{"place": i, "doc_id": i, "digest": leaf, "changed": None} for i, leaf in enumerate(leaves)]
+    kind = pa.list_(pa.struct([("place", pa.int64()), ("doc_id", pa.int64()), ("digest", pa.string()), ("changed", pa.string())]))
+    for recorded in (root, digest("another table")):
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array(["=en"]), pa.array([3]), pa.array([0]), pa.array([nodes], kind), pa.array([[]], pa.list_(pa.string())), pa.array([root]), pa.array([recorded])],
+            ["tree", "leaves", "block", "nodes", "above", "subroot", "root"])
+        (proved,) = manifest._proofs([batch], 12)
+        assert proved.column("folded_root").to_pylist() == [root] * 3
+        assert proved.column("verified").to_pylist() == [recorded == root] * 3

@@ -47,6 +47,26 @@ def test_no_pages(spark):
     assert page_text.main_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def fixed_texts(a: str, b: str) -> dict[str, bool]:
+    """The texts of page ``a`` and whether each belongs to the template it shares with ``b``."""
+    page = page_text.parse(a)
+    page_text.match_trees(page, page_text.parse(b))
+    order, fixed = [page], {}
+    for node in order:
+        order += node.children
+        if node.text is not None:
+            fixed[node.text] = node.fixed
+    return fixed
+
+
+@pytest.mark.parametrize("items", [3, 90, 110, 1500])
+def test_alignment_is_the_same_at_any_length(items):
+    """Entries that are built differently on both sides are aligned in long lists as in short ones."""
+    page = "<ul>" + "".join(f"<li><b>Name {k}</b>{{}}</li>" for k in range(items)) + "</ul>"
+    fixed = fixed_texts(page.format(*(f"<p>new {k}</p>" for k in range(items))), page.format(*(f"<i>old {k}</i>" for k in range(items))))
+    assert fixed == {f"Name {k}": True for k in range(items)} | {f"new {k}": False for k in range(items)}
+
+
 def test_alignment_finds_the_template():
     """A block that only one side has does not shift what follows."""
     a, b = (page_text.parse(f"<div><p>Top</p>{more}<ul><li>One</li><li>{x}</li></ul><p>{x} text</p><p>End</p></div>") for more, x in (("<p>New</p><hr>", "A"), ("", "B")))

@@ -138,9 +138,9 @@ def dedup_returns(returns: DataFrame) -> DataFrame:
     Preference: latest resolution_date (null earliest), then greatest
     resolution_days (null lowest), then smallest customer_satisfaction,
     resolution_type and return_cost, then the remaining columns in table
-    order, ascending with nulls first. Exact repeats collapse. Spark plans the
-    ``row_number() == 1`` filter as a per-partition group limit before the
-    shuffle, so only candidate rows move.
+    order, ascending with nulls first. Exact repeats collapse. Rows are dealt out by
+    id before they are sorted: nearly all ids are on one row, so a sort of the
+    tasks' input beforehand would take much memory and drop next to nothing.
     """
     first = ["resolution_date", "resolution_days", "customer_satisfaction", "resolution_type", "return_cost"]
     rest = [c for c in RETURNS_COLUMNS if c not in first and c != "return_id"]
@@ -152,7 +152,7 @@ def dedup_returns(returns: DataFrame) -> DataFrame:
         F.asc_nulls_first("return_cost"),
     ] + [F.asc_nulls_first(c) for c in rest]
     w = Window.partitionBy("return_id").orderBy(*order)
-    return returns.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return returns.repartition("return_id").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 DEDUP_RETURNS_SQL = """

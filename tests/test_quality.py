@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from returnlens.operators import quality
-from returnlens.schema import FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS
+from returnlens.schema import FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS, SCHEMAS
 from returnlens.sources.tables import read_base_tables, read_customers, read_products, read_returns
 from tests.conftest import assert_same, rows_of
 
@@ -68,3 +68,10 @@ def test_quarantine_counts_match_audit(spark, dataset):
 def test_dedup(spark, dataset):
     folder, con = dataset
     assert_same(quality.dedup_returns(read_returns(spark, folder)), con, quality.DEDUP_RETURNS_SQL, ordered=False)
+
+
+def test_dedup_sorts_after_the_shuffle(spark, capsys):
+    """No task sorts its whole input; each sorts only the ids dealt to it."""
+    quality.dedup_returns(spark.createDataFrame([], SCHEMAS["product_returns"])).explain()
+    above, below = capsys.readouterr().out.rsplit("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below

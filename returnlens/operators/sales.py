@@ -9,6 +9,9 @@ from returnlens.functions.rounding import ratio, ratio_sql
 from returnlens.operators.quality import DEDUP_RETURNS_SQL, dedup_returns
 from returnlens.plans.workspace import materialise, run_folder
 
+# Rows of sales and returns that one task groups by order.
+ROWS_PER_TASK = 500_000
+
 
 def true_return_rate(sales: DataFrame, returns: DataFrame, within_days: int = 30) -> DataFrame:
     """Returns per order placed, by the month of the order.
@@ -170,10 +173,15 @@ def products_returned_together(sales: DataFrame, returns: DataFrame, most_paired
     their pairs never multiply.
     """
     folder = run_folder(sales.sparkSession, "returned-together")
-    back = returns.select("order_id", "product_id").distinct().withColumn("back", F.lit(1))
-    lines = sales.select("order_id", "product_id").dropna().distinct().join(back, ["order_id", "product_id"], "left").fillna(0, ["back"])
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"), F.sum("back").alias("came_back")).where("size > 1")
-    lines = materialise(lines.join(sizes, "order_id"), f"{folder}/lines")
+    # All lines of an order are brought together before repeats are dropped, in tasks of equal size however many lines there are.
+    both = sales.select("order_id", "product_id", F.lit(1).alias("sold"), F.lit(0).alias("back")).unionByName(
+        returns.select("order_id", "product_id", F.lit(0).alias("sold"), F.lit(1).alias("back")))
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, both.count() // ROWS_PER_TASK)
+    lines = both.dropna().repartition(tasks, "order_id").groupBy("order_id", "product_id").agg(
+        F.max("sold").alias("sold"), F.max("back").alias("back")).where("sold = 1").drop("sold")
+    order = Window.partitionBy("order_id")
+    lines = lines.withColumns({"size": F.count(F.lit(1)).over(order), "came_back": F.sum("back").over(order)}).where("size > 1")
+    lines = materialise(lines, f"{folder}/lines")
     side = lambda rows, name: rows.select("order_id", F.col("product_id").alias(f"product_{name}"), F.col("back").alias(name))
     paired = lambda rows: side(rows, "a").join(side(rows, "b"), "order_id").where("product_a < product_b")
 

@@ -76,3 +76,15 @@ def test_daily_refresh(spark):
             costs[side] += cost or 0
     found = {r[0]: r[1:] for r in rows_of(jobs.returns_daily_refresh(spark, folder))}
     assert found == {month: (*map(len, ids), *costs) for month, (ids, costs) in expected.items()}
+
+
+def test_order_lines_are_grouped_after_the_shuffle(spark, capsys, monkeypatch):
+    """Repeated lines are dropped in tasks whose number grows with the tables, not where the tables are read."""
+    lines = spark.createDataFrame([(f"o{i % 50}", f"p{i % 7}") for i in range(400)], "order_id string, product_id string")
+    stored = []
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(sales, "materialise", lambda df, folder: stored.append(df) or df)
+    sales.products_returned_together(lines, lines)
+    stored[0].explain()
+    above, below = capsys.readouterr().out.rsplit("Exchange", 1)
+    assert "Aggregate" in above and "Aggregate" not in below and "hashpartitioning(order_id" in below and ", 40)" in below

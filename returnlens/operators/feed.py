@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from returnlens.functions.dates import due_date, utc_date
 from returnlens.functions.rounding import ratio, ratio_sql
 from returnlens.operators.prepare import enrich_returns
-from returnlens.plans.joins import flag_unmatched
+from returnlens.plans.joins import flag_unmatched, split_by_keys
 from returnlens.plans.workspace import materialise, run_folder
 from returnlens.schema import CSAT_RANGE, FEED_COLUMNS, RESOLUTION_TYPES, RETURN_REASONS, RETURNS_COLUMNS
 
@@ -63,10 +63,12 @@ def merge_feed(returns: DataFrame, feed: DataFrame, products: DataFrame, custome
     Every stored row whose return_id appears in the feed is replaced by one row:
     the id's latest feed record, enriched (an unknown product or customer keeps
     null dimension columns). Other stored rows stay exactly as stored, repeats
-    included. Applying the same feed twice gives the same table.
+    included. Applying the same feed twice gives the same table. Only stored rows that
+    the feed may replace are shuffled to find out.
     """
     current = enrich_returns(latest_state(feed).drop("received_at"), products, customers, keep_unmatched=True)
-    kept = returns.join(feed.select("return_id").distinct(), "return_id", "left_anti")
+    candidates, others = split_by_keys(returns, "return_id", feed.select("return_id"))
+    kept = candidates.join(feed.select("return_id").distinct(), "return_id", "left_anti").unionByName(others)
     return kept.select(*RETURNS_COLUMNS).unionByName(current.select(*RETURNS_COLUMNS))
 
 

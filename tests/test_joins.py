@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from returnlens.plans.joins import broadcast_if_small, flag_keys, flag_unmatched, join_counted, unmatched_keys
+from returnlens.plans.joins import broadcast_if_small, flag_keys, flag_unmatched, join_counted, split_by_keys, unmatched_keys
 from returnlens.sources.tables import read_customers, read_products, read_returns
 from tests.conftest import data_dir, rows_of
 
@@ -63,3 +63,15 @@ def test_join_counted_with_and_without_heavy_keys(spark):
     for most_heavy in (1_000, 10):
         got = join_counted(rows, groups, "key", most_heavy).collect()
         assert len(got) == len(wanted) and {(r.key, r.value) for r in got} == wanted
+
+
+def test_few_rows_are_candidates_for_a_join(spark):
+    """All rows with a wanted key are candidates, and hardly any other ones."""
+    rows = spark.range(50_000).select(F.concat(F.lit("R-"), "id").alias("k"), "id").unionByName(spark.sql("SELECT CAST(NULL AS STRING) AS k, -1L AS id"))
+    keys = rows.where("id % 50 = 0").select("k")
+    candidates, others = split_by_keys(rows, "k", keys)
+    assert candidates.where("id % 50 = 0").count() == 1_000
+    assert candidates.count() < 6_000
+    assert candidates.unionByName(others).exceptAll(rows).isEmpty() and candidates.count() + others.count() == 50_001
+    everything, nothing = split_by_keys(rows, "k", keys, max_keys=10)
+    assert everything.count() == 50_001 and nothing.isEmpty()

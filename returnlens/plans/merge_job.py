@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.operators.feed import latest_state, merge_feed, split_feed
+from returnlens.plans.joins import split_by_keys
 from returnlens.plans.workspace import materialise, run_folder
 from returnlens.sources.store import read_stored_returns, write_returns_partitioned
 
@@ -101,7 +102,8 @@ def apply_feed(spark: SparkSession, store_dir: str, feed: DataFrame, products: D
     current = read_current(spark, store_dir)
     version, parts = _latest_commit(spark, store_dir)
     states = materialise(latest_state(feed), run_folder(spark, "feed-states"))
-    replaced = current.join(states.select("return_id"), "return_id", "left_semi").select("month")
+    candidates, _ = split_by_keys(current.select("return_id", "month"), "return_id", states.select("return_id"))
+    replaced = candidates.join(states.select("return_id"), "return_id", "left_semi").select("month")
     touched = _months(replaced.union(states.select(F.date_format("return_date", "yyyy-MM"))))
     path = version_path(store_dir, version + 1)
     write_returns_partitioned(merge_feed(current.where(_in_months(touched)), states, products, customers), path)

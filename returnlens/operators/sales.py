@@ -136,11 +136,15 @@ def expected_returns_reserve(sales: DataFrame, returns: DataFrame) -> DataFrame:
     orders, are left out. Each return counts once, in its latest resolution. The cost
     of a return to come is the mean cost of all returns. Without returns there is no result.
     """
-    current = dedup_returns(returns)
+    folder = run_folder(sales.sparkSession, "returns-reserve")
+    current = materialise(dedup_returns(returns).select("order_id", "return_date", "return_cost"), f"{folder}/returns")
     facts = returns.agg(F.trunc(F.max("return_date"), "month").alias("_last")).crossJoin(
         current.agg(F.avg(F.col("return_cost").cast("double")).alias("_mean_cost")))
     months_between = lambda later, earlier: (12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)).cast("int")
-    orders = sales.groupBy("order_id").agg(F.trunc(F.min("order_date"), "month").alias("placed"))
+    # Lines are dealt out by order before they are grouped, so no task holds more orders than its share of the lines.
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, sales.count() // ROWS_PER_TASK)
+    orders = materialise(sales.select("order_id", "order_date").repartition(tasks, "order_id").groupBy("order_id").agg(
+        F.trunc(F.min("order_date"), "month").alias("placed")), f"{folder}/orders")
     known = orders.select("placed").distinct().crossJoin(F.broadcast(facts)).where(F.col("placed") <= F.col("_last")).withColumn(
         "n", months_between("_last", "placed"))
     by_age = current.join(orders, "order_id").groupBy(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from returnlens import jobs
 from returnlens.operators import sales, standardise
 from returnlens.plans import feed_history
+from returnlens.schema import RETURNS_SCHEMA
 from returnlens.sources.tables import read_category_profile, read_feed, read_returns
 from tests.conftest import assert_same, data_dir, duck_for, rows_of
 
@@ -71,3 +72,14 @@ def test_cost_change_drivers(spark, tables):
         handling = s1 - n1 * s0 / n0 if n0 and n1 else Fraction(0)
         expected[key] = tuple(map(cents, (s1 - s0, volume, s1 - s0 - volume - handling, handling)))
     assert {r[:3]: r[3:] for r in rows_of(jobs.cost_change_drivers(spark, folder))} == expected
+
+
+def test_reserve_groups_sales_in_tasks_of_equal_size(spark, monkeypatch):
+    """More sales lines are grouped by more tasks, not by larger ones."""
+    tasks = []
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(sales, "materialise", lambda df, folder: tasks.append(df.rdd.getNumPartitions()) or df)
+    lines = spark.range(1_000).selectExpr("CAST(id AS STRING) AS order_id", "DATE'2024-01-05' AS order_date")
+    returns = spark.createDataFrame([], RETURNS_SCHEMA)
+    sales.expected_returns_reserve(lines, returns)
+    assert max(tasks) == 100

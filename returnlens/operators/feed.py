@@ -57,18 +57,22 @@ WHERE rn = 1
 """
 
 
-def merge_feed(returns: DataFrame, feed: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def merge_feed(
+    returns: DataFrame, feed: DataFrame, products: DataFrame, customers: DataFrame, *, reduced: bool = False
+) -> DataFrame:
     """Upsert the feed into the stored returns by return_id.
 
     Every stored row whose return_id appears in the feed is replaced by one row:
     the id's latest feed record, enriched (an unknown product or customer keeps
     null dimension columns). Other stored rows stay exactly as stored, repeats
     included. Applying the same feed twice gives the same table. Only stored rows that
-    the feed may replace are shuffled to find out.
+    the feed may replace are shuffled to find out. ``reduced`` says that the feed is
+    already down to the latest record of each return, so that it isn't shuffled for that again.
     """
-    current = enrich_returns(latest_state(feed).drop("received_at"), products, customers, keep_unmatched=True)
+    states = feed if reduced else latest_state(feed)
+    current = enrich_returns(states.drop("received_at"), products, customers, keep_unmatched=True)
     candidates, others = split_by_keys(returns, "return_id", feed.select("return_id"))
-    kept = candidates.join(feed.select("return_id").distinct(), "return_id", "left_anti").unionByName(others)
+    kept = candidates.join(feed.select("return_id"), "return_id", "left_anti").unionByName(others)
     return kept.select(*RETURNS_COLUMNS).unionByName(current.select(*RETURNS_COLUMNS))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from returnlens.operators.feed import latest_state, merge_feed, split_feed
 from returnlens.plans.joins import split_by_keys
 from returnlens.plans.workspace import materialise, run_folder
-from returnlens.sources.store import read_stored_returns, write_returns_partitioned
+from returnlens.sources.store import read_stored_returns, write_returns_in_place, write_returns_partitioned
 
 # A folder and the months (yyyy-MM) that a version takes from it.
 Part = tuple[str, list[str | None]]
@@ -97,7 +97,8 @@ def read_current(spark: SparkSession, store_dir: str) -> DataFrame:
 def apply_feed(spark: SparkSession, store_dir: str, feed: DataFrame, products: DataFrame, customers: DataFrame) -> int:
     """Merge ``feed`` into the store's current table as a new committed version.
 
-    Only months that hold an old or a new record of one of the feed's returns are written.
+    Only months that hold an old or a new record of one of the feed's returns are written,
+    and stored rows that the feed doesn't replace are written by the tasks that read them.
     """
     current = read_current(spark, store_dir)
     version, parts = _latest_commit(spark, store_dir)
@@ -106,7 +107,7 @@ def apply_feed(spark: SparkSession, store_dir: str, feed: DataFrame, products: D
     replaced = candidates.join(states.select("return_id"), "return_id", "left_semi").select("month")
     touched = _months(replaced.union(states.select(F.date_format("return_date", "yyyy-MM"))))
     path = version_path(store_dir, version + 1)
-    write_returns_partitioned(merge_feed(current.where(_in_months(touched)), states, products, customers), path)
+    write_returns_in_place(merge_feed(current.where(_in_months(touched)), states, products, customers, reduced=True), path)
     kept = [(old, [month for month in months if month not in touched]) for old, months in parts]
     _commit(spark, store_dir, version + 1, [part for part in kept if part[1]] + [(path, touched)])
     return version + 1

@@ -237,3 +237,18 @@ def test_store_adopts_table_without_copying(spark):
     assert _same_rows(merge_job.read_current(spark, store_dir), feed.merge_feed(returns, f, p, c))
     with pytest.raises(Exception):
         merge_job.adopt_table(spark, store_dir, os.path.join(_fresh(), "missing"))
+
+
+def test_merge_leaves_other_rows_where_they_are(spark):
+    """Rows that the feed doesn't replace are neither shuffled nor sorted: each file holds them in the order of the old one."""
+    folder, store_dir, source = data_dir("sf0.001"), _fresh(), f"{_fresh()}/returns"
+    read_returns(spark, folder).dropDuplicates(["return_id"]).orderBy("return_id").coalesce(1).write.parquet(source)
+    merge_job.adopt_table(spark, store_dir, source)
+    merge_job.apply_feed(spark, store_dir, read_feed(spark, folder), read_products(spark, folder), read_customers(spark, folder))
+    new = {row[0] for row in read_feed(spark, folder).select("return_id").collect()}
+    merged = merge_job.read_current(spark, store_dir).select("return_id", F.input_file_name(), "_metadata.row_index").collect()
+    files = {}
+    for return_id, file, _ in sorted(merged, key=lambda row: row[1:]):
+        files.setdefault(file, []).extend([return_id] * (return_id not in new))
+    assert sum(map(len, files.values())) > 100
+    assert all(ids == sorted(ids) for ids in files.values())
